@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from berthline.functions.text import col_of
+from berthline.functions.text import col_of, strip_spaces
 
 __all__ = [
     "ISO_DATETIME", "parse_iso_datetime", "parse_iso_date", "parse_date_formats",
@@ -30,13 +30,13 @@ def parse_iso_datetime(c) -> Column:
 
 def parse_iso_date(c) -> Column:
     """Trimmed ``yyyy-MM-dd``, optionally followed by `` HH:mm:ss``, as a DATE."""
-    t = F.trim(col_of(c))
+    t = strip_spaces(c)
     return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.to_date(parse_iso_datetime(t)))
 
 
 def parse_date_formats(c, formats) -> Column:
     """First format of ``formats`` that parses the whole trimmed text, as a DATE."""
-    t = F.trim(col_of(c))
+    t = strip_spaces(c)
     return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
@@ -48,7 +48,7 @@ ETB_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy")
 def parse_mixed_datetime(c, formats=ETB_FORMATS) -> Column:
     """The first valid format of ``formats`` for each trimmed value, as
     TIMESTAMP_NTZ; junk such as ``TBC`` or ``31/02/2026`` becomes null."""
-    t = F.trim(col_of(c))
+    t = strip_spaces(c)
     out = []
     for f in formats:
         if f == "yyyy-MM-dd HH:mm:ss":
@@ -66,7 +66,7 @@ def parse_dmy_date_strict(c) -> Column:
 def parse_period_code(c) -> Column:
     """A period code like ``1960M01`` (first day of the month), or a plain
     ``yyyy-MM-dd`` date; anything else is null."""
-    t = F.trim(col_of(c))
+    t = strip_spaces(c)
     return F.coalesce(F.try_to_date(F.replace(t, F.lit("M"), F.lit("-")), "yyyy-MM"),
                       parse_iso_date(t))
 
@@ -82,7 +82,7 @@ def season_to_month(season) -> Column:
     pairs = []
     for k, v in SEASON_MIDDLE_MONTH.items():
         pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), F.upper(F.trim(col_of(season))))
+    return F.try_element_at(F.create_map(*pairs), F.upper(strip_spaces(season)))
 
 
 def season_to_date(season, year) -> Column:
@@ -93,7 +93,7 @@ def season_to_date(season, year) -> Column:
 def local_wall_clock(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss±hh:mm`` read as its local wall-clock time: the
     offset is dropped, never applied, so the day never shifts."""
-    return parse_iso_datetime(F.substring(F.trim(col_of(c)), 1, 19))
+    return parse_iso_datetime(F.substring(strip_spaces(c), 1, 19))
 
 
 def week_thursday(c) -> Column:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from berthline.functions.text import col_of
+from berthline.functions.text import col_of, strip_spaces
 
 __all__ = [
-    "PLAIN_DECIMAL", "plain_decimal", "to_number", "parse_br_number", "round_half_even",
+    "PLAIN_DECIMAL", "plain_decimal", "exact_decimal", "EXACT", "to_number", "parse_br_number", "round_half_even",
     "clip_lower", "format_percent", "format_thousands", "clear_negative_zero",
 ]
 
@@ -21,10 +21,21 @@ def plain_decimal(c) -> Column:
 
     A bare cast would also accept forms such as ``1d``, ``NaN`` or ``Infinity``;
     the pattern guard rejects them."""
-    t = F.trim(col_of(c))
+    t = strip_spaces(c)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+# Exact type for parsed amounts whose sums are rounded: summing doubles in a
+# different order can move a value sitting on a half-cent across it.
+EXACT = "decimal(24,6)"
+
+
+def exact_decimal(c) -> Column:
+    """Trimmed plain-decimal text as an exact DECIMAL(24,6); else null."""
+    t = strip_spaces(c)
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(EXACT))
+
+
 def to_number(c, default: float | None = None) -> Column:
     """Parse a plain decimal; junk becomes ``default`` (null unless given)."""
     v = plain_decimal(c)
@@ -34,7 +45,7 @@ def to_number(c, default: float | None = None) -> Column:
 def parse_br_number(c) -> Column:
     """Brazilian number text: dots are thousands separators and the comma is
     the decimal point, so ``1.234,50`` is 1234.5. Null when not a number."""
-    return plain_decimal(F.translate(F.trim(col_of(c)), ",.", "."))
+    return plain_decimal(F.translate(strip_spaces(c), ",.", "."))
 
 
 def round_half_even(c, digits: int) -> Column:

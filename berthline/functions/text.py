@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "col_of", "clean_key", "trim_or_null", "normalize_whitespace", "flatten_newlines",
+    "col_of", "strip_spaces", "clean_key", "trim_or_null", "normalize_whitespace", "flatten_newlines",
     "safe_name", "resolve_url", "decode_text", "upper_or_empty",
 ]
 
@@ -15,9 +15,16 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_spaces(c) -> Column:
+    """Remove leading and trailing space separators (Unicode category Zs: the
+    ordinary space, no-break spaces and the like), unlike ``trim``, which only
+    removes the ASCII space."""
+    return F.regexp_replace(col_of(c), r"^\p{Zs}+|\p{Zs}+$", "")
+
+
 def trim_or_null(c, upper: bool = False) -> Column:
     """Trim surrounding spaces; an empty result becomes null; optionally upper-case."""
-    c = F.trim(col_of(c))
+    c = strip_spaces(c)
     if upper:
         c = F.upper(c)
     return F.nullif(c, F.lit(""))
@@ -62,7 +69,7 @@ def resolve_url(base, href) -> Column:
     """Resolve ``href`` against the absolute URL ``base`` (RFC 3986 forms:
     absolute, network-path ``//``, absolute-path ``/``, query, fragment and
     relative paths with dot segments)."""
-    base, href = col_of(base), F.trim(col_of(href))
+    base, href = col_of(base), strip_spaces(href)
     scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1)
     origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
     base_path = F.regexp_extract(base, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from berthline.functions import (
-    clean_key, month_start, parse_iso_date, parse_mixed_datetime, plain_decimal, trim_or_null,
+    EXACT, clean_key, exact_decimal, month_start, parse_iso_date, parse_mixed_datetime, plain_decimal,
+    trim_or_null,
 )
 
 LEDGER_COLUMNS = ["declaration_id", "revision", "period", "port", "product", "importer",
@@ -39,13 +40,15 @@ def latest_revision(ledger: DataFrame, columns=None, key: str = "declaration_id"
 
 
 def parse_ledger(current: DataFrame) -> DataFrame:
-    """Add ``period_date`` (DATE or null), ``volume_t`` (plain decimal or null)
-    and ``volume`` (``volume_t``, junk as 0) to the current ledger."""
+    """Add ``period_date`` (DATE or null), ``volume_t`` (plain decimal or null),
+    ``volume`` (``volume_t``, junk as 0) and its exact twin ``volume_dec`` for
+    sums that are rounded."""
     return (current
             .withColumn("period_date", parse_iso_date("period"))
             .withColumn("volume_t", plain_decimal("volume"))
             .withColumn("volume_raw", F.col("volume"))
-            .withColumn("volume", F.coalesce(F.col("volume_t"), F.lit(0.0))))
+            .withColumn("volume", F.coalesce(F.col("volume_t"), F.lit(0.0)))
+            .withColumn("volume_dec", F.coalesce(exact_decimal("volume_raw"), F.lit(0).cast(EXACT))))
 
 
 def current_ledger(raw: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ def parse_lineup(lineup: DataFrame) -> DataFrame:
             .withColumn("etb_date", F.to_date("etb_at"))
             .withColumn("etb_month", month_start("etb_at"))
             .withColumn("quantity_t", plain_decimal("quantity"))
-            .withColumn("qty", F.coalesce(F.col("quantity_t"), F.lit(0.0))))
+            .withColumn("qty", F.coalesce(F.col("quantity_t"), F.lit(0.0)))
+            .withColumn("qty_dec", F.coalesce(exact_decimal("quantity"), F.lit(0).cast(EXACT))))
 
 
 def lineup_view(raw: DataFrame) -> DataFrame:

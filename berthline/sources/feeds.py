@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from berthline.functions.text import strip_spaces
+
 from berthline.functions import local_wall_clock, plain_decimal, season_to_month
 
 
@@ -63,7 +65,7 @@ def scan_quote_series(quotes: DataFrame, start: str | None = "2020-01-01") -> Da
 
 def scan_whitespace_table(lines: DataFrame, line: str = "line") -> DataFrame:
     """Split trimmed lines on runs of white space into a ``fields`` array."""
-    return lines.withColumn("fields", F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " "))
+    return lines.withColumn("fields", F.split(strip_spaces(F.regexp_replace(line, r"\s+", " ")), " "))
 
 
 def climate_index(lines: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def rain_readings(responses: DataFrame) -> DataFrame:
     """Hourly readings of usable rainfall responses: ``station, day, rain``
     with a missing or non-numeric reading as 0."""
     rows = explode_json_array(usable_json_arrays(responses), RAIN_ELEMENT, keep=["station"])
-    return rows.select("station", F.try_to_date(F.trim("DT_MEDICAO"), "yyyy-MM-dd").alias("day"),
+    return rows.select("station", F.try_to_date(strip_spaces("DT_MEDICAO"), "yyyy-MM-dd").alias("day"),
                        F.coalesce(plain_decimal("CHUVA"), F.lit(0.0)).alias("rain"))
 
 

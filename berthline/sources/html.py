@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from berthline.functions import decode_text, resolve_url, safe_name
+from berthline.functions import strip_spaces, decode_text, resolve_url, safe_name
 
 ANCHOR = r"(?is)<a\s[^>]*?href\s*=\s*[\"']([^\"']*)[\"'][^>]*>(.*?)</a>"
 TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
@@ -16,7 +16,7 @@ TAG = r"(?s)<[^>]*>"
 
 
 def inner_text(c):
-    return F.trim(F.regexp_replace(c, TAG, ""))
+    return strip_spaces(F.regexp_replace(c, TAG, ""))
 
 
 def page_text(pages: DataFrame) -> DataFrame:
