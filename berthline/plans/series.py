@@ -204,3 +204,131 @@ def expanding_window_folds(spark: SparkSession, base_dir: str, n_splits: int = 5
     return f.select("port", "product", F.col("fold").cast("int"), "month", "role")
 
 
+
+
+# ------------------------------------------------------------ reference SQL
+from berthline.plans.sql_parts import LEDGER, PLAIN, key
+
+_QUOTES = """
+q AS (SELECT DISTINCT series, close, try_strptime(substr(trim(quoted_at), 1, 19), '%Y-%m-%d %H:%M:%S') AS local_at
+      FROM quote_ticks),
+daily AS (SELECT series, CAST(local_at AS DATE) AS quote_day, arg_min(close, local_at) AS close
+          FROM (SELECT *, row_number() OVER (PARTITION BY series, CAST(local_at AS DATE) ORDER BY local_at) AS rn
+                FROM q WHERE local_at IS NOT NULL) WHERE rn = 1 GROUP BY ALL)"""
+
+FREIGHT_QUOTE_SERIES_SQL = f"""WITH {_QUOTES}
+SELECT series, quote_day, close FROM daily WHERE quote_day >= DATE '2020-01-01'
+"""
+
+DRIVER_MONTHLY_MEANS_SQL = f"""WITH {_QUOTES},
+m AS (SELECT series, CAST(date_trunc('month', quote_day) AS DATE) AS month, avg(close) AS mean_close,
+        count(close) AS days FROM daily WHERE close IS NOT NULL GROUP BY ALL),
+b AS (SELECT series, min(month) AS lo, max(month) AS hi FROM m GROUP BY series),
+cal AS (SELECT series, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b)
+SELECT cal.series, cal.month, m.mean_close, COALESCE(m.days, 0) AS days
+FROM cal LEFT JOIN m USING (series, month)
+"""
+
+CLIMATE_INDEX_SERIES_SQL = """
+WITH f AS (SELECT line_no, string_split_regex(trim(line, ' \t'), '\\s+') AS a FROM climate_lines),
+d AS (SELECT line_no, a[1] AS season, TRY_CAST(a[2] AS INTEGER) AS yr, TRY_CAST(a[3] AS DOUBLE) AS total,
+        TRY_CAST(a[4] AS DOUBLE) AS anom
+      FROM f WHERE len(a) = 4 AND regexp_full_match(a[2], '[0-9]+')
+        AND regexp_full_match(a[3], '[+-]?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(a[4], '[+-]?[0-9]+(\\.[0-9]+)?')),
+s AS (SELECT * FROM (VALUES ('DJF', 1), ('JFM', 2), ('FMA', 3), ('MAM', 4), ('AMJ', 5), ('MJJ', 6), ('JJA', 7),
+        ('JAS', 8), ('ASO', 9), ('SON', 10), ('OND', 11), ('NDJ', 12)) AS t(code, m))
+SELECT make_date(yr, m, 1) AS month, season, total, anom
+FROM d JOIN s ON s.code = upper(d.season)
+QUALIFY row_number() OVER (PARTITION BY make_date(yr, m, 1) ORDER BY line_no) = 1
+"""
+
+_SERIES = f"""WITH {LEDGER},
+lk AS (SELECT {key("port")} AS port, {key("product")} AS product, month, vol FROM ledger_v
+       WHERE period_date IS NOT NULL AND {key("port")} IS NOT NULL AND {key("product")} IS NOT NULL),
+sums AS (SELECT port, product, month, sum(vol) AS volume, count(*) AS rows FROM lk GROUP BY ALL),
+b AS (SELECT port, product, min(month) AS lo, max(month) AS hi FROM sums GROUP BY ALL),
+cal AS (SELECT port, product, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
+series AS (SELECT cal.port, cal.product, cal.month, COALESCE(s.volume, 0.0) AS volume, COALESCE(s.rows, 0) AS rows,
+             row_number() OVER (PARTITION BY cal.port, cal.product ORDER BY cal.month) AS position,
+             count(*) OVER (PARTITION BY cal.port, cal.product) AS n
+           FROM cal LEFT JOIN sums s USING (port, product, month))"""
+
+LEDGER_MONTHLY_SERIES_SQL = _SERIES + """
+SELECT port, product, month, volume, rows FROM series
+"""
+
+SERIES_COVERAGE_SQL = _SERIES + """
+SELECT port, product, count(DISTINCT month) AS months, min(month) AS first_month, max(month) AS last_month,
+  count(DISTINCT month) >= 2 AS can_fit FROM lk GROUP BY ALL
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = _SERIES + """
+SELECT port, product, month, CAST(position AS INTEGER) AS position, volume,
+  CASE WHEN position <= floor(CAST(n AS DOUBLE) * CAST(0.8 AS DOUBLE)) THEN 'train' ELSE 'test' END AS part
+FROM series
+"""
+
+EXPANDING_WINDOW_FOLDS_SQL = _SERIES + """,
+f AS (SELECT s.*, fold, n // 6 AS size FROM series s, range(0, 5) t(fold) WHERE n > 5)
+SELECT port, product, CAST(fold AS INTEGER) AS fold, month,
+  CASE WHEN position - 1 < n - (5 - fold) * size THEN 'train' ELSE 'test' END AS role
+FROM f WHERE position - 1 < n - (5 - fold) * size + size
+"""
+
+SEASONAL_PROFILE_SQL = f"""WITH {LEDGER},
+lk AS (SELECT {key("product")} AS product, month, vol FROM ledger_v
+       WHERE period_date IS NOT NULL AND {key("product")} IS NOT NULL),
+sums AS (SELECT product, month, sum(vol) AS volume FROM lk GROUP BY ALL),
+b AS (SELECT product, min(month) AS lo, max(month) AS hi FROM sums GROUP BY ALL),
+cal AS (SELECT product, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
+s AS (SELECT cal.product, cal.month, COALESCE(sums.volume, 0.0) AS volume FROM cal LEFT JOIN sums USING (product, month)),
+mm AS (SELECT product, CAST(month(month) AS INTEGER) AS month_num, avg(volume) AS month_mean FROM s GROUP BY ALL),
+med AS (SELECT product, quantile_cont(month_mean, 0.5) AS median FROM mm GROUP BY product)
+SELECT product, month_num, month_mean, median, month_mean >= median AS high_season FROM mm JOIN med USING (product)
+"""
+
+_RATES = f"""
+usable AS (SELECT * FROM rate_payloads WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+           AND json_array_length(body) > 0),
+el AS (SELECT series_code, unnest(from_json(body, '[{{"data": "VARCHAR", "valor": "VARCHAR"}}]')) AS e FROM usable),
+rates AS (SELECT series_code, CAST(strptime(e.data, '%d/%m/%Y') AS DATE) AS rate_date,
+            max(CASE WHEN regexp_full_match(trim(e.valor), {PLAIN}) THEN CAST(trim(e.valor) AS DOUBLE) END) AS rate
+          FROM el GROUP BY ALL)"""
+
+EXCHANGE_RATE_SERIES_SQL = f"""WITH {_RATES}
+SELECT series_code, rate_date, rate FROM rates
+"""
+
+_RAIN = f"""
+usable AS (SELECT * FROM rain_responses WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+           AND json_array_length(body) > 0),
+el AS (SELECT station, unnest(from_json(body, '[{{"DT_MEDICAO": "VARCHAR", "HR_MEDICAO": "VARCHAR", "CHUVA": "VARCHAR"}}]'))
+         AS e FROM usable),
+r AS (SELECT station, CAST(try_strptime(trim(e.DT_MEDICAO), '%Y-%m-%d') AS DATE) AS day,
+        COALESCE(CASE WHEN regexp_full_match(trim(e.CHUVA), {PLAIN}) THEN CAST(trim(e.CHUVA) AS DOUBLE) END, 0.0) AS rain
+      FROM el)"""
+
+PORT_RAINFALL_DAILY_SQL = f"""WITH {_RAIN}
+SELECT station, day, sum(rain) AS rain_mm, count(*) AS readings FROM r WHERE day IS NOT NULL GROUP BY ALL
+"""
+
+RAINFALL_MONTHLY_BY_STATION_SQL = f"""WITH {_RAIN},
+m AS (SELECT station, CAST(date_trunc('month', day) AS DATE) AS month, sum(rain) AS rain_mm, count(*) AS readings
+      FROM r WHERE day IS NOT NULL GROUP BY ALL),
+b AS (SELECT station, min(month) AS lo, max(month) AS hi FROM m GROUP BY station),
+cal AS (SELECT station, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b)
+SELECT cal.station, cal.month, COALESCE(m.rain_mm, 0.0) AS rain_mm, COALESCE(m.readings, 0) AS readings
+FROM cal LEFT JOIN m USING (station, month)
+"""
+
+RAIN_MISSING_BLOCKS_SQL = """
+WITH span AS (SELECT station, min(requested_from) AS s, max(requested_to) AS e FROM rain_responses GROUP BY station),
+blocks AS (SELECT station, CAST(s + to_months(i) AS DATE) AS block_from,
+             CAST(least(s + to_months(i + 1) - INTERVAL 1 DAY, e) AS DATE) AS block_to
+           FROM span, range(0, 1200) t(i) WHERE s + to_months(i) <= e),
+usable AS (SELECT * FROM rain_responses WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+           AND json_array_length(body) > 0)
+SELECT b.station, b.block_from, b.block_to FROM blocks b
+WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.station = b.station
+                  AND u.requested_from BETWEEN b.block_from AND b.block_to)
+"""
