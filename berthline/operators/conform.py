@@ -22,6 +22,9 @@ from berthline.functions import (
 
 LEDGER_COLUMNS = ["declaration_id", "revision", "period", "port", "product", "importer",
                   "volume", "n", "p", "k", "recorded_at"]
+# Columns most reports need; selecting them before the revision step lets the
+# scan skip the rest (a struct inside ``max_by`` would otherwise keep them all).
+LEDGER_CORE = ["declaration_id", "revision", "period", "port", "product", "volume", "n", "p", "k"]
 LINEUP_COLUMNS = ["row_id", "source", "snapshot_date", "etb", "vessel", "port", "product",
                   "quantity", "ingested_at"]
 
@@ -51,15 +54,17 @@ def parse_ledger(current: DataFrame) -> DataFrame:
             .withColumn("volume_dec", F.coalesce(exact_decimal("volume_raw"), F.lit(0).cast(EXACT))))
 
 
-def current_ledger(raw: DataFrame) -> DataFrame:
-    """The parsed current ledger (every column needed by the reports)."""
+def current_ledger(raw: DataFrame, columns=tuple(LEDGER_CORE)) -> DataFrame:
+    """The parsed current ledger over ``columns`` (all columns when None)."""
+    if columns:
+        raw = raw.select(*columns)
     return parse_ledger(latest_revision(raw))
 
 
-def dated_ledger(raw: DataFrame, key_columns=("port", "product")) -> DataFrame:
+def dated_ledger(raw: DataFrame, key_columns=("port", "product"), columns=tuple(LEDGER_CORE)) -> DataFrame:
     """Current ledger rows with a parsed date, dimension keys trimmed and
     upper-cased, and rows with an empty key dropped."""
-    led = current_ledger(raw).where(F.col("period_date").isNotNull())
+    led = current_ledger(raw, columns).where(F.col("period_date").isNotNull())
     for c in key_columns:
         led = led.withColumn(c, clean_key(c)).where(F.col(c).isNotNull())
     return led.withColumn("month", month_start("period_date"))

@@ -46,7 +46,7 @@ def ledger_revision_merge(spark: SparkSession, landing_dir: str, table_dir: str,
     out = state.select("declaration_id", *[F.col(f"r.{c}").alias(c) for c in LEDGER_VALUE_COLUMNS],
                        "last_recorded_at")
     run_available(out.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)), checkpoint_dir)
-    return read_upserted(spark, table_dir, ["declaration_id"]).select(
+    return read_upserted(spark, table_dir, ["declaration_id"], out.schema).select(
         "declaration_id", *LEDGER_VALUE_COLUMNS, "last_recorded_at")
 
 
@@ -71,12 +71,12 @@ def lineup_latest_snapshot(spark: SparkSession, landing_dir: str, table_dir: str
          .parquet(f"{table_dir.rstrip('/')}/rows/batch_id={batch_id}"))
 
     run_available(rows.writeStream.foreachBatch(write), checkpoint_dir)
-    return current_latest_snapshot(spark, table_dir)
+    return current_latest_snapshot(spark, table_dir, rows.schema)
 
 
-def current_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
-    landed = (spark.read.option("basePath", f"{table_dir.rstrip('/')}/rows")
-              .parquet(f"{table_dir.rstrip('/')}/rows/batch_id=*"))
+def current_latest_snapshot(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    from berthline.streaming.upsert import read_upserted
+    landed = read_upserted(spark, f"{table_dir.rstrip('/')}/rows", ["row_id"], schema)
     latest = landed.groupBy("source").agg(F.max("snapshot_date").alias("snapshot_date"))
     return (landed.join(latest, ["source", "snapshot_date"]).dropDuplicates(["row_id"])
             .select(*LINEUP_RAW))
@@ -97,4 +97,4 @@ def rain_feed_daily(spark: SparkSession, landing_dir: str, table_dir: str, check
     daily = (readings.where(F.col("day").isNotNull()).groupBy("station", "day")
              .agg(F.sum("rain").alias("rain_mm"), F.count(F.lit(1)).alias("readings")))
     run_available(daily.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)), checkpoint_dir)
-    return read_upserted(spark, table_dir, ["station", "day"]).select("station", "day", "rain_mm", "readings")
+    return read_upserted(spark, table_dir, ["station", "day"], daily.schema).select("station", "day", "rain_mm", "readings")

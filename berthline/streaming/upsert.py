@@ -9,7 +9,9 @@ latest batch. Compaction is a normal batch job over the same layout.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def batch_writer(table_dir: str, fmt: str = "parquet"):
@@ -19,9 +21,17 @@ def batch_writer(table_dir: str, fmt: str = "parquet"):
     return write
 
 
-def read_upserted(spark: SparkSession, table_dir: str, keys) -> DataFrame:
-    """Current rows of an upsert table: per key, the latest batch's row."""
-    log = spark.read.parquet(table_dir)
+def read_upserted(spark: SparkSession, table_dir: str, keys, schema: StructType) -> DataFrame:
+    """Current rows of an upsert table: per key, the latest batch's row.
+    ``schema`` is the batch schema, so a table with no batch yet reads as
+    empty."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
+    try:
+        log = spark.read.schema(full).parquet(table_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        log = spark.createDataFrame([], full)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     return (log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
             .select(*keys, "_r.*"))
