@@ -12,6 +12,6 @@ def oracle_queries() -> dict[str, str]:
     for name in MODULES:
         mod = importlib.import_module(f"berthline.plans.{name}")
         for attr, value in vars(mod).items():
-            if attr.endswith("_SQL") and isinstance(value, str) and attr.isupper():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str) and attr.isupper():
                 out[attr[:-4].lower()] = value
     return out
