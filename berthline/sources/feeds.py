@@ -100,3 +100,8 @@ def daily_sum(readings: DataFrame, keys=("station",), day: str = "day", value: s
     """Daily totals and reading counts per station."""
     return (readings.where(F.col(day).isNotNull()).groupBy(*keys, day)
             .agg(F.sum(value).alias("rain_mm"), F.count(F.lit(1)).alias("readings")))
+
+
+def scan_csv(spark, path: str, schema) -> DataFrame:
+    """A headed CSV (prices, history, forecasts) read with an explicit schema."""
+    return spark.read.option("header", True).schema(schema).csv(path)
