@@ -31,13 +31,31 @@ def parse_iso_datetime(c) -> Column:
 def parse_iso_date(c) -> Column:
     """Trimmed ``yyyy-MM-dd``, optionally followed by `` HH:mm:ss``, as a DATE."""
     t = strip_spaces(c)
-    return F.coalesce(F.try_to_date(t, "yyyy-MM-dd"), F.to_date(parse_iso_datetime(t)))
+    return F.coalesce(try_date(t, "yyyy-MM-dd"), F.to_date(parse_iso_datetime(t)))
+
+
+# Shape of the text each pattern can parse; checking it first keeps the
+# parser from failing (which is costly) on text of another shape.
+_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
+    "yyyy-MM": r"^[0-9]{4}-[0-9]{2}$",
+}
+
+
+def try_date(t: Column, fmt: str) -> Column:
+    """``try_to_date`` on text already trimmed, skipped when the shape cannot match."""
+    shape = _SHAPES.get(fmt)
+    parsed = F.try_to_date(t, fmt)
+    return F.when(t.rlike(shape), parsed) if shape else parsed
 
 
 def parse_date_formats(c, formats) -> Column:
     """First format of ``formats`` that parses the whole trimmed text, as a DATE."""
     t = strip_spaces(c)
-    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    return F.coalesce(*[try_date(t, f) for f in formats])
 
 
 # Line-up ETB formats in the order they are tried: ISO date-time, ISO date,
@@ -54,7 +72,7 @@ def parse_mixed_datetime(c, formats=ETB_FORMATS) -> Column:
         if f == "yyyy-MM-dd HH:mm:ss":
             out.append(parse_iso_datetime(t))
         else:
-            out.append(F.try_to_date(t, f).cast("timestamp_ntz"))
+            out.append(try_date(t, f).cast("timestamp_ntz"))
     return F.coalesce(*out)
 
 
@@ -67,8 +85,7 @@ def parse_period_code(c) -> Column:
     """A period code like ``1960M01`` (first day of the month), or a plain
     ``yyyy-MM-dd`` date; anything else is null."""
     t = strip_spaces(c)
-    return F.coalesce(F.try_to_date(F.replace(t, F.lit("M"), F.lit("-")), "yyyy-MM"),
-                      parse_iso_date(t))
+    return F.coalesce(try_date(F.replace(t, F.lit("M"), F.lit("-")), "yyyy-MM"), parse_iso_date(t))
 
 
 # Three-month climate seasons and the month in their middle.

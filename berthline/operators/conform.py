@@ -33,11 +33,12 @@ def latest_revision(ledger: DataFrame, columns=None, key: str = "declaration_id"
                     order: str = "revision") -> DataFrame:
     """One row per declaration: the columns of its highest revision.
 
-    ``max_by`` is combined map-side, so each task ships at most one row per
-    declaration into the shuffle. Exact duplicates are copies, so which copy
-    wins does not matter."""
+    Rows are hash-partitioned by declaration first, so the ``max_by`` runs
+    after the one shuffle it needs, in parallel, whatever the file layout
+    (a map-side combine would only sort rows that are almost all distinct).
+    Exact duplicates are copies, so which copy wins does not matter."""
     columns = [c for c in (columns or ledger.columns) if c != key]
-    return (ledger.groupBy(key)
+    return (ledger.repartition(key).groupBy(key)
             .agg(F.max_by(F.struct(*columns), F.col(order)).alias("_r"))
             .select(key, "_r.*"))
 
@@ -71,8 +72,10 @@ def dated_ledger(raw: DataFrame, key_columns=("port", "product"), columns=tuple(
 
 
 def distinct_rows(lineup: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per landed row id; re-sent copies are identical."""
-    return lineup.dropDuplicates([key])
+    """One row per landed row id; re-sent copies are identical. The rows are
+    hash-partitioned by id first, so the dedupe and all parsing after it run
+    in parallel after that single shuffle."""
+    return lineup.repartition(key).dropDuplicates([key])
 
 
 def parse_lineup(lineup: DataFrame) -> DataFrame:

@@ -71,3 +71,11 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage. Used for small intermediates that a job reads several times
+    (aggregated reports, monthly panels), never for raw fact rows."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
