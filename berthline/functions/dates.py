@@ -22,24 +22,37 @@ ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{
 
 
 def parse_iso_datetime(c) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` as TIMESTAMP_NTZ, null when invalid (e.g. Feb 31)."""
+    """``yyyy-MM-dd HH:mm:ss`` as TIMESTAMP_NTZ, null when invalid (e.g. Feb 31).
+    The shape is checked first, then Spark's own string cast (no formatter,
+    no exception path) reads it."""
     c = col_of(c)
-    parts = [F.regexp_extract(c, ISO_DATETIME, i).try_cast("int") for i in range(1, 7)]
-    return F.when(c.rlike(ISO_DATETIME), F.try_make_timestamp_ntz(*parts))
+    return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz"))
+
+
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+
+
+def _slash_date(t: Column, month_first: bool) -> Column:
+    parts = F.split(t, "/")
+    a, b, y = (parts[i].try_cast("int") for i in range(3))
+    m, d = (a, b) if month_first else (b, a)
+    zero = F.lit(0)
+    return F.when(t.rlike(_SLASH_DATE), F.try_make_timestamp_ntz(y, m, d, zero, zero, zero))
 
 
 def parse_iso_date(c) -> Column:
     """Trimmed ``yyyy-MM-dd``, optionally followed by `` HH:mm:ss``, as a DATE."""
     t = strip_spaces(c)
-    return F.coalesce(try_date(t, "yyyy-MM-dd"), F.to_date(parse_iso_datetime(t)))
+    return F.coalesce(F.when(t.rlike(_ISO_DATE), t.try_cast("date")), F.to_date(parse_iso_datetime(t)))
 
 
 # Shape of the text each pattern can parse; checking it first keeps the
 # parser from failing (which is costly) on text of another shape.
 _SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
-    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "yyyy-MM-dd": _ISO_DATE,
+    "M/d/yyyy": _SLASH_DATE,
+    "d/M/yyyy": _SLASH_DATE,
     "dd/MM/yyyy": r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$",
     "yyyy-MM": r"^[0-9]{4}-[0-9]{2}$",
 }
@@ -67,13 +80,13 @@ def parse_mixed_datetime(c, formats=ETB_FORMATS) -> Column:
     """The first valid format of ``formats`` for each trimmed value, as
     TIMESTAMP_NTZ; junk such as ``TBC`` or ``31/02/2026`` becomes null."""
     t = strip_spaces(c)
-    out = []
-    for f in formats:
-        if f == "yyyy-MM-dd HH:mm:ss":
-            out.append(parse_iso_datetime(t))
-        else:
-            out.append(try_date(t, f).cast("timestamp_ntz"))
-    return F.coalesce(*out)
+    fast = {
+        "yyyy-MM-dd HH:mm:ss": lambda: parse_iso_datetime(t),
+        "yyyy-MM-dd": lambda: F.when(t.rlike(_ISO_DATE), t.try_cast("date")).cast("timestamp_ntz"),
+        "M/d/yyyy": lambda: _slash_date(t, month_first=True),
+        "d/M/yyyy": lambda: _slash_date(t, month_first=False),
+    }
+    return F.coalesce(*[fast[f]() if f in fast else try_date(t, f).cast("timestamp_ntz") for f in formats])
 
 
 def parse_dmy_date_strict(c) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Every Unicode space separator (category Zs: the space, no-break spaces,
+# the en/em spaces and the like), taken from the Unicode database.
+SPACE_SEPARATORS = "".join(ch for ch in map(chr, range(0x3001)) if unicodedata.category(ch) == "Zs")
+
+
 def strip_spaces(c) -> Column:
-    """Remove leading and trailing space separators (Unicode category Zs: the
-    ordinary space, no-break spaces and the like), unlike ``trim``, which only
-    removes the ASCII space."""
-    return F.regexp_replace(col_of(c), r"^\p{Zs}+|\p{Zs}+$", "")
+    """Remove leading and trailing space separators, unlike plain ``trim``,
+    which only removes the ASCII space. A character-set trim, not a regex."""
+    return F.trim(col_of(c), F.lit(SPACE_SEPARATORS))
 
 
 def trim_or_null(c, upper: bool = False) -> Column:

@@ -332,3 +332,66 @@ SELECT b.station, b.block_from, b.block_to FROM blocks b
 WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.station = b.station
                   AND u.requested_from BETWEEN b.block_from AND b.block_to)
 """
+
+_PANEL = f"""WITH {LEDGER},
+lk AS (SELECT {key("product")} AS product, month, vol FROM ledger_v
+       WHERE period_date IS NOT NULL AND {key("product")} IS NOT NULL),
+sums AS (SELECT product, month, sum(vol) AS volume FROM lk GROUP BY ALL),
+b AS (SELECT product, min(month) AS lo, max(month) AS hi FROM sums GROUP BY ALL),
+cal AS (SELECT product, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
+vol AS (SELECT cal.product, cal.month, COALESCE(sums.volume, 0.0) AS volume FROM cal LEFT JOIN sums USING (product, month)),
+q AS (SELECT DISTINCT series, close, try_strptime(substr(trim(quoted_at), 1, 19), '%Y-%m-%d %H:%M:%S') AS local_at
+      FROM quote_ticks WHERE series = 'FREIGHT-00000'),
+qd AS (SELECT CAST(local_at AS DATE) AS d, close FROM q WHERE local_at IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY CAST(local_at AS DATE) ORDER BY local_at) = 1),
+freight AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month, avg(close) AS freight FROM qd GROUP BY 1),
+usable AS (SELECT * FROM rate_payloads WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+           AND json_array_length(body) > 0 AND series_code = '10000'),
+el AS (SELECT unnest(from_json(body, '[{{"data": "VARCHAR", "valor": "VARCHAR"}}]')) AS e FROM usable),
+rates AS (SELECT CAST(strptime(e.data, '%d/%m/%Y') AS DATE) AS d,
+            max(CASE WHEN regexp_full_match(trim(e.valor), {PLAIN}) THEN CAST(trim(e.valor) AS DOUBLE) END) AS rate
+          FROM el GROUP BY 1),
+fx AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month, avg(rate) AS fx FROM rates GROUP BY 1),
+oni AS (SELECT month, anom AS oni FROM ({CLIMATE_INDEX_SERIES_SQL}) c),
+raw AS (SELECT v.product, v.month, v.volume, f.freight, x.fx, o.oni
+        FROM vol v LEFT JOIN freight f USING (month) LEFT JOIN fx x USING (month) LEFT JOIN oni o USING (month)),
+ff AS (SELECT product, month, volume,
+         last_value(freight IGNORE NULLS) OVER w AS freight, last_value(fx IGNORE NULLS) OVER w AS fx,
+         last_value(oni IGNORE NULLS) OVER w AS oni
+       FROM raw WINDOW w AS (PARTITION BY product ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+panel AS (SELECT product, month, volume,
+         first_value(freight IGNORE NULLS) OVER w AS freight, first_value(fx IGNORE NULLS) OVER w AS fx,
+         first_value(oni IGNORE NULLS) OVER w AS oni
+       FROM ff WINDOW w AS (PARTITION BY product ORDER BY month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))"""
+
+DRIVER_PANEL_ALIGNMENT_SQL = _PANEL + """
+SELECT product, month, volume, freight, fx, oni FROM panel
+"""
+
+
+def _feature_sql() -> str:
+    lags, means = [], []
+    for c in ("volume", "fx", "freight", "oni"):
+        for n in (1, 2, 12):
+            lags.append(f"lag({c}, {n}) OVER w AS {c}_lag_{n}")
+        for n in (3, 6, 12):
+            means.append(f"CASE WHEN count({c}) OVER (w ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) = {n} "
+                         f"THEN avg({c}) OVER (w ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) END AS {c}_mean_{n}")
+    cols = ", ".join(["product", "month"] + FEATURE_BASE + [f"{c}_lag_{n}" for c in FEATURE_BASE for n in (1, 2, 12)]
+                     + [f"{c}_mean_{n}" for c in FEATURE_BASE for n in (3, 6, 12)]
+                     + ["year", "month_num", "quarter", "month_sin", "month_cos", "high_season"])
+    return _PANEL + f""",
+mm AS (SELECT product, month(month) AS mn, avg(volume) AS mean_v FROM panel GROUP BY ALL),
+med AS (SELECT product, quantile_cont(mean_v, 0.5) AS median FROM mm GROUP BY product),
+f AS (SELECT p.*, {", ".join(lags)}, {", ".join(means)},
+        CAST(year(p.month) AS INTEGER) AS year, CAST(month(p.month) AS INTEGER) AS month_num,
+        CAST(quarter(p.month) AS INTEGER) AS quarter, sin(2 * pi() * month(p.month) / 12) AS month_sin,
+        cos(2 * pi() * month(p.month) / 12) AS month_cos,
+        CASE WHEN mm.mean_v >= med.median THEN 1 ELSE 0 END AS high_season
+      FROM panel p JOIN mm ON mm.product = p.product AND mm.mn = month(p.month) JOIN med ON med.product = p.product
+      WINDOW w AS (PARTITION BY p.product ORDER BY p.month))
+SELECT {cols} FROM f WHERE COLUMNS(*) IS NOT NULL
+"""
+
+
+LEDGER_FEATURE_MATRIX_SQL = _feature_sql()
