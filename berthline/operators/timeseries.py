@@ -22,8 +22,8 @@ def period_start(c, freq: str = "month") -> Column:
     d = F.to_date(c if isinstance(c, Column) else F.col(c))
     if freq == "day":
         return d
-    if freq == "week":
-        return F.date_trunc("week", d).cast("date")
+    if freq == "week":  # Monday of the week, without going through a zoned timestamp
+        return F.date_sub(d, F.weekday(d))
     return F.trunc(d, freq)
 
 
