@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berthline.llm.decisions import keep_decided
 from berthline.llm.storage import stored
 from berthline.sources.tables import read_table
 
@@ -99,14 +100,8 @@ def exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES,
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The rows of ``documents``, all columns, without exact copies: one row
     of each text stays, chosen as in :func:`exact_copies`."""
-    copies = stored(exact_copies(documents), "exact-copies")
-    digest = F.sha2(F.encode(normalised_text(F.col("docs.text")), "UTF-8"), 256)
-    same = F.col("docs.doc_id").eqNullSafe(F.col("c.doc_id")) & (digest == F.col("c.text_sha256"))
-    docs = documents.alias("docs")
-    marked = stored(copies.where("NOT kept OR repeats > 1"), "copies-to-drop")
-    once = (docs.join(marked.where("kept").alias("c"), same, "left_semi").withColumn("text_digest_", digest)
-            .dropDuplicates(["doc_id", "text_digest_"]).drop("text_digest_"))
-    return docs.join(marked.alias("c"), same, "left_anti").unionByName(once)
+    digest = F.sha2(F.encode(normalised_text(F.col("text")), "UTF-8"), 256)
+    return keep_decided(documents, exact_copies(documents).withColumnRenamed("text_sha256", "digest"), digest)
 
 
 def exact_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
