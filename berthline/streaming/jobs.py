@@ -20,7 +20,7 @@ from berthline.functions.text import strip_spaces
 from berthline.sources.feeds import explode_json_array, RAIN_ELEMENT, usable_json_arrays
 from berthline.functions import plain_decimal
 from berthline.sources.tables import SCHEMAS
-from berthline.streaming.upsert import batch_writer, read_upserted, run_available
+from berthline.streaming.upsert import batch_writer, compact, read_log, read_upserted, run_available
 
 LEDGER_VALUE_COLUMNS = ["revision", "period", "port", "product", "importer", "volume", "n", "p", "k"]
 
@@ -57,26 +57,20 @@ def lineup_latest_snapshot(spark: SparkSession, landing_dir: str, table_dir: str
                            files_per_batch: int = 1) -> DataFrame:
     """Each source's latest non-null snapshot with its distinct rows.
 
-    Rows land into a table with one folder per batch (a replay rewrites its
-    folder instead of duplicating), sorted by source and snapshot so Parquet
-    statistics skip older snapshots when reading; the
-    current view joins the rows with each source's latest snapshot, so a row
-    arriving late for an older snapshot never shows, while a late row of the
-    latest snapshot does, and a newer snapshot replaces a source's rows."""
+    A batch writes its rows to a folder of its own, which a replay rewrites.
+    After each run the table is compacted to the current rows, so a newer
+    snapshot replaces a source's rows and the next run reads only those and
+    its own batches. A row arriving late for an older snapshot never shows; a
+    late row of the latest snapshot does."""
     stream = landed_stream(spark, landing_dir, "lineup_reports", files_per_batch)
     rows = stream.where(F.col("snapshot_date").isNotNull()).select(*LINEUP_RAW)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.sortWithinPartitions("source", "snapshot_date").write.mode("overwrite")
-         .parquet(f"{table_dir.rstrip('/')}/rows/batch_id={batch_id}"))
-
-    run_available(rows.writeStream.foreachBatch(write), checkpoint_dir)
+    run_available(rows.writeStream.foreachBatch(batch_writer(table_dir)), checkpoint_dir)
+    compact(table_dir, current_latest_snapshot(spark, table_dir, rows.schema))
     return current_latest_snapshot(spark, table_dir, rows.schema)
 
 
 def current_latest_snapshot(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    from berthline.streaming.upsert import read_upserted
-    landed = read_upserted(spark, f"{table_dir.rstrip('/')}/rows", ["row_id"], schema)
+    landed = read_log(spark, table_dir, schema)
     latest = landed.groupBy("source").agg(F.max("snapshot_date").alias("snapshot_date"))
     return (landed.join(latest, ["source", "snapshot_date"]).dropDuplicates(["row_id"])
             .select(*LINEUP_RAW))

@@ -5,10 +5,20 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from berthline.sources.tables import SCHEMAS
 from berthline.streaming.jobs import lineup_latest_snapshot, ledger_revision_merge, rain_feed_daily
+from berthline.plans.series import PORT_RAINFALL_DAILY_SQL
+from berthline.streaming import replay
+from berthline.streaming.replay import land_by_arrival
+from berthline.streaming.upsert import compact, read_log, read_upserted
+from tests.oracle import assert_same, duck
+
+SCHEMA = StructType([f for f in SCHEMAS["ledger_entries"] if f.name != "recorded_at"]
+                    + [StructField("last_recorded_at", TimestampNTZType())])
 
 
 def land(spark, folder, name, rows, table):
@@ -34,6 +44,14 @@ def test_ledger_merge_keeps_highest_revision_across_restarts(spark, scratch):
     assert second[2].revision == 2 and second[2].volume == "20"
     assert second[2].last_recorded_at == t0 + dt.timedelta(days=5)
     assert second[1] == first[1]
+    # compaction keeps the result, and later batches still apply
+    current = read_upserted(spark, args[1], ["declaration_id"], SCHEMA)
+    compact(args[1], current)
+    assert {r.declaration_id: r for r in ledger_revision_merge(spark, *args).collect()} == second
+    assert read_log(spark, args[1], SCHEMA).count() == 2
+    land(spark, scratch, "f4", [ledger_row(1, 3, "12", t0 + dt.timedelta(days=6))], "ledger_entries")
+    third = {r.declaration_id: r.volume for r in ledger_revision_merge(spark, *args).collect()}
+    assert third == {1: "12", 2: "20"}
 
 
 def lineup_row(row_id, source, snap, at):
@@ -51,6 +69,19 @@ def test_latest_snapshot_ignores_late_rows_of_older_snapshots(spark, scratch):
                                  os.path.join(scratch, "c"))
     assert sorted((r.source, r.snapshot_date, r.row_id) for r in out.collect()) == [
         ("A", s2, 2), ("A", s2, 5), ("B", s1, 3)]
+    assert read_log(spark, os.path.join(scratch, "t"), out.schema).count() == 3  # older rows are gone
+
+
+def test_replay_lands_every_row_once_in_ranges_of_arrival(spark, scratch):
+    t = dt.datetime(2026, 6, 12)
+    rows = [lineup_row(i, "A", None, t + dt.timedelta(hours=i * 7 % 50)) for i in range(50)]
+    table = spark.createDataFrame(rows, SCHEMAS["lineup_reports"])
+    path = land_by_arrival(table, "ingested_at", os.path.join(scratch, "landing"), 5)
+    landed = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    spans = sorted((r.a, r.b) for r in landed.groupBy("file").agg(
+        F.min("ingested_at").alias("a"), F.max("ingested_at").alias("b")).collect())
+    assert landed.count() == 50 and len(spans) > 1
+    assert all(b < c for (_, b), (c, _) in zip(spans, spans[1:]))
 
 
 def rain_row(rid, status, body, at):
@@ -70,3 +101,12 @@ def test_rain_feed_counts_each_reading_once(spark, scratch):
     rain_feed_daily(spark, *args)
     out = {r.day: (r.rain_mm, r.readings) for r in rain_feed_daily(spark, *args).collect()}
     assert out == {dt.date(2026, 1, 1): (1.5, 2), dt.date(2026, 1, 2): (2.0, 1)}
+
+
+@pytest.mark.parametrize("job, sql", [
+    (replay.replay_ledger_revisions, replay.REPLAY_LEDGER_REVISIONS_SQL),
+    (replay.replay_lineup_snapshots, replay.REPLAY_LINEUP_SNAPSHOTS_SQL),
+    (replay.replay_rain_feed, PORT_RAINFALL_DAILY_SQL)])
+def test_replayed_tables_match_batch_sql(spark, data_root, job, sql):
+    base = os.path.join(data_root, "sf0.01")
+    assert_same(job(spark, base), duck(base, sql))
