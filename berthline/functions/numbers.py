@@ -27,13 +27,16 @@ def plain_decimal(c) -> Column:
 
 # Exact type for parsed amounts whose sums are rounded: summing doubles in a
 # different order can move a value sitting on a half-cent across it.
-EXACT = "decimal(24,6)"
+EXACT = "decimal(32,8)"
 
 
 def exact_decimal(c) -> Column:
-    """Trimmed plain-decimal text as an exact DECIMAL(24,6); else null."""
+    """Trimmed plain-decimal text as an exact decimal with up to 24 digits
+    before the point; other text is null. A larger number is an error, since
+    reports would count a null as 0."""
     t = strip_spaces(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(EXACT))
+    too_large = F.raise_error(F.concat(F.lit("amount too large: "), t)).cast(EXACT)
+    return F.when(t.rlike(PLAIN_DECIMAL), F.coalesce(t.try_cast(EXACT), too_large))
 
 
 def to_number(c, default: float | None = None) -> Column:

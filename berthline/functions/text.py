@@ -62,13 +62,19 @@ def safe_name(c) -> Column:
     return F.trim(F.regexp_replace(col_of(c), r"[^\p{L}\p{N} _-]", ""))
 
 
-def _remove_dot_segments(path: Column, passes: int = 6) -> Column:
-    # RFC 3986 section 5.2.4, expressed as repeated rewrites of a bounded depth.
-    p = F.regexp_replace(path, r"/(\./)+", "/")
-    p = F.regexp_replace(p, r"/\.$", "/")
-    for _ in range(passes):
-        p = F.regexp_replace(p, r"/(?!\.\./)[^/]+/\.\.(/|$)", "/")
-    return F.regexp_replace(p, r"^/(\.\./)+", "/")
+def _remove_dot_segments(target: Column) -> Column:
+    """RFC 3986 section 5.2.4 for a path that starts with a slash, with its
+    query and fragment: each ``..`` drops the segment before it."""
+    path, rest = F.regexp_extract(target, r"^([^?#]*)", 1), F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    segments = F.split(F.substring(path, 2, 2 ** 31 - 1), "/", -1)
+    kept = F.aggregate(
+        segments, F.array().cast("array<string>"),
+        lambda done, s: F.when(s == ".", done)
+        .when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(s))))
+    folder = F.when(F.element_at(segments, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(
+        F.array().cast("array<string>"))
+    return F.concat(F.lit("/"), F.array_join(F.concat(kept, folder), "/"), rest)
 
 
 def resolve_url(base, href) -> Column:

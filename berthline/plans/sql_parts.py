@@ -22,7 +22,7 @@ ledger AS (
 ),
 ledger_v AS (
   SELECT *, COALESCE(volume_t, 0.0) AS vol,
-    COALESCE(CASE WHEN regexp_full_match(trim(volume), {PLAIN}) THEN CAST(trim(volume) AS DECIMAL(24,6)) END,
+    COALESCE(CASE WHEN regexp_full_match(trim(volume), {PLAIN}) THEN CAST(trim(volume) AS DECIMAL(32,8)) END,
              0) AS vol_dec,
     CAST(date_trunc('month', period_date) AS DATE) AS month
   FROM ledger
@@ -43,7 +43,7 @@ lineup AS (
 ),
 lineup_v AS (
   SELECT *, COALESCE(quantity_t, 0.0) AS qty,
-    COALESCE(CASE WHEN regexp_full_match(trim(quantity), {PLAIN}) THEN CAST(trim(quantity) AS DECIMAL(24,6)) END,
+    COALESCE(CASE WHEN regexp_full_match(trim(quantity), {PLAIN}) THEN CAST(trim(quantity) AS DECIMAL(32,8)) END,
              0) AS qty_dec,
     CAST(etb_at AS DATE) AS etb_date,
     CAST(date_trunc('month', etb_at) AS DATE) AS etb_month

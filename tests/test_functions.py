@@ -1,6 +1,8 @@
 """Column helpers on small hand-made values, including odd ones."""
 
 import datetime as dt
+from decimal import Decimal
+from urllib.parse import urljoin
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +109,19 @@ def test_windows_1252_decoding(spark):
 def test_format_metrics(spark):
     assert one(spark, lambda c: B.format_thousands(c), [1234567.891], "double") == ["1.234.567,89"]
     assert one(spark, lambda c: B.format_percent(c), [0.1234], "double") == ["12.34%"]
+
+
+def test_urls_resolve_any_number_of_parent_steps(spark):
+    base = "https://h.test/" + "a/" * 25 + "page.html?q=../x"
+    cases = {"../" * 20 + "x.pdf": "https://h.test/a/a/a/a/a/x.pdf", "../" * 40 + "x.pdf": "https://h.test/x.pdf",
+             "/a/./b/../c/..": "https://h.test/a/", "/x?y=/a/../b": "https://h.test/x?y=/a/../b", "/": "https://h.test/"}
+    df = spark.createDataFrame(list(cases.items()), "href string, want string").withColumn("base", F.lit(base))
+    for r in df.select("want", B.resolve_url("base", "href").alias("got")).collect():
+        assert r.got == r.want == urljoin(base, next(h for h, w in cases.items() if w == r.want))
+
+
+def test_exact_amounts_keep_large_and_fine_values_and_refuse_what_does_not_fit(spark):
+    df = spark.createDataFrame([("1000000000000000000",), ("0.0000004",), ("n/d",)], "t string")
+    assert [r.v for r in df.select(B.exact_decimal("t").alias("v")).collect()] == [Decimal(10) ** 18, Decimal("4E-7"), None]
+    with pytest.raises(Exception, match="amount too large"):
+        spark.createDataFrame([("9" * 30,)], "t string").select(B.exact_decimal("t")).collect()
