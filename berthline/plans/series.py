@@ -135,9 +135,8 @@ def driver_panel(spark: SparkSession, base_dir: str, keys=("product",), fill_bac
 def driver_panel_alignment(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The aligned (product, month) panel, also written as a headed CSV."""
     panel = driver_panel(spark, base_dir)
-    path = write_csv(panel, f"{output_dir or new_run_dir(spark, 'driver_panel')}/panel_csv")
-    schema = "product string, month date, volume double, freight double, fx double, oni double"
-    return spark.read.option("header", True).schema(schema).csv(path)
+    write_csv(panel, f"{output_dir or new_run_dir(spark, 'driver_panel')}/panel_csv")
+    return panel
 
 
 def seasonal_profile_of(series: DataFrame, keys, value: str = "volume") -> DataFrame:
