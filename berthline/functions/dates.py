@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from berthline.functions.text import col_of, strip_spaces
 
 __all__ = [
-    "ISO_DATETIME", "parse_iso_datetime", "parse_iso_date", "parse_date_formats",
-    "parse_mixed_datetime", "ETB_FORMATS", "parse_dmy_date_strict", "parse_period_code",
+    "ISO_DATETIME", "parse_iso_datetime", "parse_iso_date",
+    "parse_mixed_datetime", "ETB_FORMATS", "parse_period_code",
     "SEASON_MIDDLE_MONTH", "season_to_month", "season_to_date", "local_wall_clock",
-    "week_thursday", "previous_month", "month_start", "month_label", "day_label",
+    "week_thursday", "previous_month", "month_start", "month_label",
     "calendar_features", "cyclical_month", "months_since_epoch", "month_from_index",
     "date_chunks",
 ]
@@ -65,12 +65,6 @@ def try_date(t: Column, fmt: str) -> Column:
     return F.when(t.rlike(shape), parsed) if shape else parsed
 
 
-def parse_date_formats(c, formats) -> Column:
-    """First format of ``formats`` that parses the whole trimmed text, as a DATE."""
-    t = strip_spaces(c)
-    return F.coalesce(*[try_date(t, f) for f in formats])
-
-
 # Line-up ETB formats in the order they are tried: ISO date-time, ISO date,
 # month first, then day first (one- or two-digit day and month).
 ETB_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy", "d/M/yyyy")
@@ -89,11 +83,6 @@ def parse_mixed_datetime(c, formats=ETB_FORMATS) -> Column:
     return F.coalesce(*[fast[f]() if f in fast else try_date(t, f).cast("timestamp_ntz") for f in formats])
 
 
-def parse_dmy_date_strict(c) -> Column:
-    """Strict ``dd/MM/yyyy``: a value in any other form raises an error."""
-    return F.to_date(col_of(c), "dd/MM/yyyy")
-
-
 def parse_period_code(c) -> Column:
     """A period code like ``1960M01`` (first day of the month), or a plain
     ``yyyy-MM-dd`` date; anything else is null."""
@@ -145,10 +134,6 @@ def month_label(c) -> Column:
     return F.date_format(col_of(c), "yyyy-MM")
 
 
-def day_label(c) -> Column:
-    return F.date_format(col_of(c), "yyyy-MM-dd")
-
-
 def months_since_epoch(c) -> Column:
     """Whole months since 1970-01: a gap-free integer index for monthly series."""
     d = F.to_date(col_of(c))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from berthline.functions.text import col_of, strip_spaces
 
 __all__ = [
-    "PLAIN_DECIMAL", "plain_decimal", "exact_decimal", "EXACT", "to_number", "parse_br_number", "round_half_even",
-    "clip_lower", "format_percent", "format_thousands", "clear_negative_zero",
+    "PLAIN_DECIMAL", "plain_decimal", "exact_decimal", "EXACT", "parse_br_number", "round_half_even",
+    "clip_lower", "format_percent", "format_thousands",
 ]
 
 # A plain decimal: optional sign, digits, optional point and digits.
@@ -39,12 +39,6 @@ def exact_decimal(c) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), F.coalesce(t.try_cast(EXACT), too_large))
 
 
-def to_number(c, default: float | None = None) -> Column:
-    """Parse a plain decimal; junk becomes ``default`` (null unless given)."""
-    v = plain_decimal(c)
-    return v if default is None else F.coalesce(v, F.lit(float(default)))
-
-
 def parse_br_number(c) -> Column:
     """Brazilian number text: dots are thousands separators and the comma is
     the decimal point, so ``1.234,50`` is 1234.5. Null when not a number."""
@@ -56,10 +50,6 @@ def round_half_even(c, digits: int) -> Column:
     return F.bround(col_of(c), digits) + F.lit(0.0)
 
 
-def clear_negative_zero(c) -> Column:
-    return col_of(c) + F.lit(0.0)
-
-
 def clip_lower(c, floor: float = 0.0) -> Column:
     """Floor at ``floor``; null stays null."""
     c = col_of(c)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 __all__ = [
     "col_of", "strip_spaces", "clean_key", "trim_or_null", "normalize_whitespace", "flatten_newlines",
-    "safe_name", "resolve_url", "decode_text", "upper_or_empty",
+    "safe_name", "resolve_url", "decode_text",
 ]
 
 
@@ -41,11 +41,6 @@ def clean_key(c) -> Column:
     return trim_or_null(c, upper=True)
 
 
-def upper_or_empty(c) -> Column:
-    """Upper case with null read as the empty string (case-insensitive matching)."""
-    return F.upper(F.coalesce(col_of(c), F.lit("")))
-
-
 def normalize_whitespace(c) -> Column:
     """Collapse every run of Unicode white space (no-break spaces and line
     breaks included) to one space and trim; null becomes empty."""

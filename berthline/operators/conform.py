@@ -22,9 +22,10 @@ from berthline.functions import (
 
 LEDGER_COLUMNS = ["declaration_id", "revision", "period", "port", "product", "importer",
                   "volume", "n", "p", "k", "recorded_at"]
-# Columns most reports need; selecting them before the revision step lets the
-# scan skip the rest (a struct inside ``max_by`` would otherwise keep them all).
-LEDGER_CORE = ["declaration_id", "revision", "period", "port", "product", "volume", "n", "p", "k"]
+# Columns every report needs. Jobs name the others they use: selecting columns
+# before the revision step lets the scan skip the rest, which a struct inside
+# ``max_by`` would otherwise keep.
+LEDGER_BASE = ["declaration_id", "revision", "period", "product", "volume"]
 LINEUP_COLUMNS = ["row_id", "source", "snapshot_date", "etb", "vessel", "port", "product",
                   "quantity", "ingested_at"]
 
@@ -55,17 +56,18 @@ def parse_ledger(current: DataFrame) -> DataFrame:
             .withColumn("volume_dec", F.coalesce(exact_decimal("volume_raw"), F.lit(0).cast(EXACT))))
 
 
-def current_ledger(raw: DataFrame, columns=tuple(LEDGER_CORE)) -> DataFrame:
-    """The parsed current ledger over ``columns`` (all columns when None)."""
-    if columns:
-        raw = raw.select(*columns)
+def current_ledger(raw: DataFrame, extra=()) -> DataFrame:
+    """The parsed current ledger over the base columns and ``extra`` ones (all
+    columns when None)."""
+    if extra is not None:
+        raw = raw.select(*dict.fromkeys([*LEDGER_BASE, *extra]))
     return parse_ledger(latest_revision(raw))
 
 
-def dated_ledger(raw: DataFrame, key_columns=("port", "product"), columns=tuple(LEDGER_CORE)) -> DataFrame:
+def dated_ledger(raw: DataFrame, key_columns=("port", "product"), extra=()) -> DataFrame:
     """Current ledger rows with a parsed date, dimension keys trimmed and
     upper-cased, and rows with an empty key dropped."""
-    led = current_ledger(raw, columns).where(F.col("period_date").isNotNull())
+    led = current_ledger(raw, [*key_columns, *extra]).where(F.col("period_date").isNotNull())
     for c in key_columns:
         led = led.withColumn(c, clean_key(c)).where(F.col(c).isNotNull())
     return led.withColumn("month", month_start("period_date"))
@@ -102,8 +104,3 @@ def normalise_dimensions(df: DataFrame, columns=("port", "product")) -> DataFram
     return df
 
 
-def trimmed_dimensions(df: DataFrame, columns=("port", "product")) -> DataFrame:
-    """Trim dimension columns keeping case; empty text becomes null."""
-    for c in columns:
-        df = df.withColumn(c, trim_or_null(c))
-    return df

@@ -151,15 +151,12 @@ def gram_matrix(design: DataFrame, keys, names, y: str = "y") -> DataFrame:
     Spark. Each input row fans out to ``p * (p + 1)`` partial products that
     the map-side combine folds immediately."""
     keys = list(keys)
-    xs = [F.col(f"x_{n}") for n in names]
-    entries = []
-    for i, xi in enumerate(xs):
-        entries.append(F.struct(F.lit(i).alias("i"), F.lit(-1).alias("j"), (xi * F.col(y)).alias("v")))
-        for j, xj in enumerate(xs):
-            entries.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), (xi * xj).alias("v")))
-    return (design.select(*keys, F.explode(F.array(*entries)).alias("e"))
-            .select(*keys, "e.i", "e.j", "e.v")
-            .groupBy(*keys, "i", "j").agg(F.sum("v").alias("v")))
+    row = F.array(*[F.col(f"x_{n}") for n in names])
+    left = design.select(*keys, row.alias("x"), F.col(y).alias("y")).select(
+        *keys, F.posexplode("x").alias("i", "xi"), F.concat("x", F.array("y")).alias("xy"))
+    pairs = left.select(*keys, "i", "xi", F.posexplode("xy").alias("j", "xj"))
+    return (pairs.withColumn("j", F.when(F.col("j") < len(names), F.col("j")).otherwise(-1))
+            .groupBy(*keys, "i", "j").agg(F.sum(F.col("xi") * F.col("xj")).alias("v")))
 
 
 def solve_ridge(gram: DataFrame, keys, names, ridge: float = 1.0) -> DataFrame:
@@ -196,13 +193,14 @@ def predict_linear(design: DataFrame, coefs: DataFrame, keys, names) -> DataFram
     return d.withColumn("yhat", dot).drop("_x")
 
 
-def top_drivers(coefs: DataFrame, keys, names, k: int = 5, skip=("intercept",)) -> DataFrame:
-    """The ``k`` terms with the largest absolute standardised coefficient per
-    key, with their share of the absolute total."""
+def top_drivers(coefs: DataFrame, keys, names, regressors, k: int = 5) -> DataFrame:
+    """The ``k`` of the ``regressors`` with the largest absolute standardised
+    coefficient per key, with their share of the regressors' absolute total.
+    Intercept, trend and seasonal terms are no drivers."""
     keys = list(keys)
     named = coefs.select(*keys, F.posexplode("coef").alias("pos", "coef"))
     lookup = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("pos") + 1)
-    named = named.withColumn("driver", lookup).where(~F.col("driver").isin(*skip))
+    named = named.withColumn("driver", lookup).where(F.col("driver").isin(*regressors))
     total = Window.partitionBy(*keys)
     rank = Window.partitionBy(*keys).orderBy(F.abs("coef").desc(), F.col("driver"))
     return (named.withColumn("weight", F.try_divide(F.abs("coef"), F.sum(F.abs("coef")).over(total)))

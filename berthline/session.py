@@ -64,15 +64,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-
-
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its
     lineage. Used for small intermediates that a job reads several times

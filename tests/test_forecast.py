@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from berthline.operators.forecast import (
     design_columns, gram_matrix, predict_linear, seasonal_trend_forecast, solve_ridge,
 )
+from berthline.plans.forecasting import dashboard_forecast
 
 
 def month(i):
@@ -45,3 +46,22 @@ def test_ridge_with_no_penalty_matches_lstsq(spark):
     X = np.array(pred[[f"x_{c}" for c in names]].to_numpy(), dtype=float)
     beta = np.linalg.lstsq(X, y, rcond=None)[0]
     assert np.allclose(pred["yhat"].to_numpy(), X @ beta, atol=1e-6)
+
+
+def test_dashboard_shows_the_best_models_own_forecast_and_market_drivers_only(spark):
+    rng = np.random.default_rng(1)
+    a, b = rng.normal(size=72), rng.normal(size=72)
+    season = [60, -40, 20, 0, 10, -40, 60, 20, -10, -20, -30, -30]
+    rows = [("DRIVEN", month(i), float(500 + 100 * a[i]), float(a[i]), float(b[i])) for i in range(72)]
+    rows += [("SEASONAL", month(i), 500.0 + season[i % 12], float(a[i]), float(b[i])) for i in range(72)]
+    panel = spark.createDataFrame(rows, "product string, month date, volume double, freight double, rate double")
+    got = dashboard_forecast(panel, ["freight", "rate"], 3).collect()
+    driven = [r for r in got if r.product == "DRIVEN"]
+    assert len(driven) == 75 and {r.best_model for r in driven} == {"ridge_drivers"}
+    assert driven[0].top_drivers.startswith("freight 9") and "sin" not in driven[0].top_drivers
+    ahead = {r.month: r for r in got if r.product == "SEASONAL" and r.history is None}
+    assert len(ahead) == 3
+    for i in range(72, 75):
+        r = ahead[month(i)]
+        assert (r.best_model, r.top_drivers) == ("seasonal_trend", None)
+        assert abs(r.forecast - (500 + season[i % 12])) < 1e-6
