@@ -9,9 +9,11 @@ most elements of a long text get none.
 
 Coordinates are joined in bands. Texts that share a band are compared by their
 actual elements, and only pairs of at least the wanted similarity are linked.
-Equal texts are compared once for all. In a band that many texts share, each
-is compared with one leader; rounds with other leaders follow until a round
-links nothing new. So no group gives all its pairs.
+Equal texts are compared once for all. In each band every text is compared
+with one leader, so a group of copies costs one comparison per member. Texts
+that share a band but are still apart are then compared pair by pair where they
+are few, and with further leaders where they are many, until a round links
+nothing new. So no large group gives all its pairs.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Texts of similarity 0.8 share none of 20 bands of 4 in 3 of 100,000 cases.
 BANDS, ROWS = 20, 4
-#: Up to so many texts in a band, all their pairs are compared.
+#: Up to so many texts in a band, all pairs not yet linked are compared.
 SMALL_BUCKET = 16
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SIDE = np.uint64(0xD1B54A32D192ED03)
@@ -153,33 +155,50 @@ def similar_pairs(pairs: DataFrame, elements: DataFrame, similarity: float) -> D
     side = lambda end: elements.select(F.col("node").alias(end), F.col("elements").alias(f"{end}_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(shared >= similarity * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b"))
-
-
-def link_texts(members: DataFrame, elements: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links between texts that share a band, and the components they form.
-    ``members``: ``bucket``, ``size`` of the bucket, ``node``, ``n_elements``."""
-    ends = lambda rows, end: rows.select("bucket", F.col("node").alias(end), F.col("n_elements").alias(f"{end}_n"))
-    alike = F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n")
-    small, large = members.where(F.col("size") <= SMALL_BUCKET), members.where(F.col("size") > SMALL_BUCKET)
-    pairs = ends(small, "a").join(ends(small, "b"), "bucket").where(F.col("a") < F.col("b")).where(alike)
-    links = stored(similar_pairs(pairs.select("a", "b").distinct(), elements, similarity), "links")
-    roots = connected_components(links)
+            .where(shared >= similarity * (F.size("a_set") + F.size("b_set") - shared)).select(*pairs.columns))
+
+
+def candidate_pairs(members: DataFrame, turn: int, similarity: float) -> DataFrame:
+    """Pairs of texts of different components that share a band, to compare in
+    round ``turn``. ``members``: ``bucket``, its ``size``, ``node``,
+    ``n_elements``, ``root`` of the node's component and ``links`` so far.
+
+    First every text meets the text of its band that comes first in an order
+    common to all bands, so that it meets the same one again and again. Later
+    leaders are drawn at random, those with many links more often."""
+    columns = ["node", "n_elements", "root"]
+    side = lambda end, at="": [F.col(f"{at}{c}").alias(f"{end}_{c}") for c in columns]
+    chance = (F.xxhash64(F.lit(turn), "bucket", "node").cast("double") / 2.0 ** 64) + 0.5
+    draw = F.xxhash64("node").cast("double") if turn == 0 else -F.log(chance) / (F.col("links") + 1)
+    led = members if turn == 0 else members.where(F.col("size") > SMALL_BUCKET)
+    leaders = led.groupBy("bucket").agg(F.min(F.struct(draw.alias("draw"), *columns)).alias("leader"))
+    pairs = led.join(leaders, "bucket").select(*side("a"), *side("b", "leader."))
+    if turn == 1:
+        few = members.where(F.col("size") <= SMALL_BUCKET)
+        pairs = pairs.unionByName(few.select("bucket", *side("a")).join(few.select("bucket", *side("b")), "bucket")
+                                  .where("a_node < b_node").drop("bucket"))
+    alike = F.least("a_n_elements", "b_n_elements") >= similarity * F.greatest("a_n_elements", "b_n_elements")
+    return (pairs.where("a_root != b_root").where(alike)
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_root", "b_root").distinct())
+
+
+def linked_classes(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``root`` for all ``members``: the components formed by links
+    between texts that share a band."""
+    nodes = stored(members.select("node", F.col("node").alias("root"), F.lit(0).cast("long").alias("links")).distinct(),
+                   "classes-so-far")
     turn = 0
     while True:
+        pairs = candidate_pairs(members.join(nodes, "node"), turn, similarity)
+        found = stored(similar_pairs(pairs, elements, similarity), "links")
+        if found.isEmpty() and turn > 0:
+            return nodes.select("node", "root")
+        joined = connected_components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+        more = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))
+        nodes = stored(nodes.join(joined.toDF("root", "top"), "root", "left").join(more, "node", "left")
+                       .select("node", F.coalesce("top", "root").alias("root"),
+                               (F.col("links") + F.coalesce("more", F.lit(0))).alias("links")), "classes-so-far")
         turn += 1
-        labelled = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        draw = F.struct(F.xxhash64(F.lit(turn), "bucket", "node").alias("draw"), "node", "n_elements", "root")
-        leaders = labelled.groupBy("bucket").agg(F.min(draw).alias("leader"))
-        pairs = (labelled.join(leaders, "bucket").where("root != leader.root")
-                 .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
-                         F.col("n_elements").alias("a_n"), F.col("leader.n_elements").alias("b_n"))
-                 .where(alike).select("a", "b").distinct())
-        more = stored(similar_pairs(pairs, elements, similarity), "links")
-        if more.isEmpty():
-            return links, roots
-        links = links.unionByName(more)
-        roots = connected_components(links)
 
 
 def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -209,10 +228,11 @@ def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
     members = stored(banded.join(shared, "bucket"), "shared-bands")
     compared = stored(texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "digest"),
                       "compared-texts")
-    found = rows.alias("r").join(compared.alias("c"), F.col("r.doc_id").eqNullSafe(F.col("c.doc_id"))
+    # What is looked up here grows with the documents, so it is never broadcast.
+    found = rows.alias("r").join(compared.alias("c").hint("merge"), F.col("r.doc_id").eqNullSafe(F.col("c.doc_id"))
                                  & (F.col("r.digest") == F.col("c.digest"))).select("c.node", "r.text")
     elements = stored(found.mapInArrow(element_sets, "node long, elements array<int>").dropDuplicates(["node"]), "elements")
-    _, roots = link_texts(members, elements, similarity)
+    roots = linked_classes(members, elements, similarity)
     classes = texts.join(roots, "node", "left").select("text_key", F.coalesce("root", "node").alias("root"))
     labelled = stored(sketches.join(classes, "text_key").groupBy("doc_id", "digest", "root")
                       .agg(F.count("*").alias("repeats")), "labelled-documents")
