@@ -16,7 +16,10 @@ matched one by one instead.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -140,10 +143,24 @@ def repeated_windows(texts: list[bytes]) -> list[np.ndarray]:
     return [found[start:start + len(text) - LENGTH + 1] for start, text in zip(starts, texts)]
 
 
+def comparable(mark: int, texts: list[bytes]) -> list[bool]:
+    """Which stretches of a mark can share a window with another one. A window
+    holds the mark and 168 more bytes, so at least 84 on one side of it; both
+    stretches then agree on the mark and those 84 bytes."""
+    side = (LENGTH - PIECE) // 2
+    sides = []
+    for text in texts:
+        places = np.flatnonzero(piece_hashes(np.frombuffer(text, np.uint8)).view(np.int64) == mark).tolist()
+        before = {(0, text[i - side:i + PIECE]) for i in places if i >= side}
+        after = {(1, text[i:i + PIECE + side]) for i in places if i + PIECE + side <= len(text)}
+        sides.append((before | after, len(places) > 1))
+    often = Counter(part for parts, _ in sides for part in parts)
+    return [several or any(often[part] > 1 for part in parts) for parts, several in sides]
+
+
 def sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated windows of stretches that arrive in order of their marks."""
     held: list[tuple[int, int, bytes]] = []
-    size = 0
 
     def solve() -> pa.RecordBatch:
         found = repeated_windows([text for *_, text in held]) if held else []
@@ -151,13 +168,14 @@ def sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             [pa.array([m for m, *_ in held], pa.int64()), pa.array([s for _, s, _ in held], pa.int64()),
              pa.array([ranges(f) for f in found], pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
             names=["mark", "stretch", "repeated"])
-    for batch in batches:
-        for mark, stretch, text in zip(*(batch.column(c).to_pylist() for c in ("mark", "stretch", "text"))):
-            if size > 100_000 and mark != held[-1][0]:
-                yield solve()
-                held, size = [], 0
-            held.append((mark, stretch, text))
-            size += len(text)
+
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("mark", "stretch", "text"))))
+    for mark, group in groupby(rows, key=itemgetter(0)):
+        group = list(group)
+        held += [row for row, keep in zip(group, comparable(mark, [text for *_, text in group])) if keep]
+        if sum(len(text) for *_, text in held) > 100_000:
+            yield solve()
+            held = []
     yield solve()
 
 
