@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from berthline.llm.storage import stored
@@ -13,15 +14,14 @@ def keep_decided(documents: DataFrame, decisions: DataFrame, digest: Column) ->
 
     ``decisions`` has one row per ``doc_id`` and ``digest`` with ``kept`` and
     ``repeats``, the number of rows that share both; of those, one stays.
-    ``digest`` computes the same value from the documents' ``text``. Only the
-    rows to drop are joined: when they are few they are broadcast, and the
-    documents are not shuffled.
+    ``digest`` computes the same value from the documents' ``text``. The texts
+    are shuffled once, by that key: the rows to drop grow with the documents,
+    so they are never broadcast.
     """
-    marked = stored(decisions.where("NOT kept OR repeats > 1").select("doc_id", "digest", "kept"), "rows-to-drop")
-    docs = documents.withColumn("text_digest_", digest).alias("docs")
-    same = (F.col("docs.doc_id").eqNullSafe(F.col("marked.doc_id"))
-            & (F.col("docs.text_digest_") == F.col("marked.digest")))
-    once = (docs.join(marked.where("kept").alias("marked"), same, "left_semi")
-            .dropDuplicates(["doc_id", "text_digest_"]))
-    rest = docs.join(marked.alias("marked"), same, "left_anti")
-    return rest.unionByName(once).drop("text_digest_")
+    key = lambda value: F.concat_ws("=", value.cast("string"), F.col("doc_id").cast("string")).alias("row_key_")
+    marked = stored(decisions.where("NOT kept OR repeats > 1").select(key(F.col("digest")), F.col("kept").alias("row_kept_")),
+                    "rows-to-drop")
+    judged = documents.select("*", key(digest)).join(marked.hint("merge"), "row_key_", "left")
+    place = F.row_number().over(W.partitionBy("row_key_").orderBy("row_key_"))
+    return (judged.where("row_kept_ IS NULL OR row_kept_").withColumn("row_place_", place).where("row_place_ = 1")
+            .select(*[F.col(f"`{c}`") for c in documents.columns]))
