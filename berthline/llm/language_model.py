@@ -1,35 +1,38 @@
 """Scoring texts with a weighted backoff automaton.
 
 The model is an n-gram model over lower-cased words. The states of the
-automaton are word sequences seen often enough; an arc reads one word, adds its
-discounted log-probability and leads to the longest state that ends there. A
-state without an arc for the next word has a failure arc to the state without
-its first word, at the price of its backoff weight. Every text is read once
-from left to right.
-
-Sequences enter the automaton when they make up at least one in
-``MAX_SEQUENCES`` of all tokens, so there are at most that many of each length
-whatever the size of the corpus, and it can be sent to every task. Counts of
-all other words are never gathered: their share of a score is joined by word.
+automaton are word sequences; an arc reads one word, adds its discounted
+log-probability and leads to the longest state that ends there. A state without
+an arc for the next word has a failure arc to the state without its first word,
+at the price of its backoff weight.
+
+Every sequence seen at least ``LEAST`` times is in the automaton, whatever the
+size of the corpus, so the automaton is never in one place. Texts are dealt
+into blocks. Each block asks for the counts and weights of its own sequences,
+which are kept by ranges of their hashes, and reads its texts with the answers.
+Sequences are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berthline.llm.near_dedup import STEP, WordHashes, mixed
 from berthline.llm.storage import stored
 from berthline.sources.tables import read_table
 
 ORDER = 3
-MAX_SEQUENCES = 300_000
+#: Sequences of two and more words count from so many occurrences.
+LEAST = 2
 DISCOUNT = 0.5
+#: Bytes of text after which a block ends.
+BLOCK_BYTES = 6_000_000
 #: The token after the last word of a text; no word is empty.
 END = b""
 
@@ -41,167 +44,185 @@ def tokens(text: bytes) -> list[bytes]:
     return found
 
 
-def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def batch() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                          names=["token", "n"])
-    for texts in batches:
-        for text in texts.column("text"):
-            counts.update(tokens(text.as_py()))
-            if len(counts) > 500_000:
-                yield batch()
-                counts.clear()
-    yield batch()
+def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the number of its block to every text."""
+    block, held = uuid.uuid4().int >> 65, 0
+    for batch in batches:
+        blocks = []
+        for text in batch.column("text"):
+            if held > BLOCK_BYTES:
+                block, held = uuid.uuid4().int >> 65, 0
+            held += len(text.as_buffer())
+            blocks.append(block)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), *batch.columns], names=["block", *batch.schema.names])
+
+
+def hashed_words(texts: list, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts in a row, and each text's number of tokens."""
+    found = [np.fromiter(map(hashes.__getitem__, t), np.uint64, len(t)) for t in (tokens(t.as_py()) for t in texts)]
+    return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
+
+def sequences(words: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``ORDER`` words: the hash of the sequence that ends at each
+    token, and whether the text has begun early enough for it."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [(words, place >= 0)]
+    for m in range(1, ORDER):
+        longer = np.zeros(len(words), np.uint64)
+        longer[1:] = mixed(found[-1][0][:-1] * STEP + words[1:])
+        found.append((longer, place >= m))
+    return found
 
 
-def find(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Places of ``codes`` in the sorted array ``known``, -1 where missing."""
-    if not len(known):
-        return np.full(len(codes), -1)
-    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-    return np.where(known[place] == codes, place, -1)
-
-
-def sequence_counter(numbers: dict[bytes, int], levels: list[np.ndarray]) -> Callable:
-    """A function for ``mapInArrow`` that counts sequences one word longer than
-    those of ``levels[-1]``. A sequence is coded as the place of its beginning
-    among the shorter ones times the number of words, plus its last word; only
-    those whose beginning and ending are frequent can be frequent."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(numbers)
-        held: list[np.ndarray] = []
-        for texts in batches:
-            for text in texts.column("text"):
-                found = tokens(text.as_py())
-                word = np.fromiter((numbers.get(t, -1) for t in found), np.int64, len(found))
-                place = word
-                for known in [*levels, None]:
-                    before, last = place[:-1], word[len(word) - len(place) + 1:]
-                    codes = np.where((before >= 0) & (place[1:] >= 0), before * size + last, -1)
-                    place = codes if known is None else np.where(codes >= 0, find(known, codes), -1)
-                held.append(place[place >= 0])
-            codes, n = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            held = []
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n.astype(np.int64))], names=["code", "n"])
+def ask(n_ranges: int) -> Callable:
+    """A function for ``mapInArrow`` that lists the distinct sequences of each
+    block by range of their hashes: hash, that of the sequence without its last
+    and without its first word (0 for single words), occurrences in training."""
+    def listed(block: int, texts: list, training: list, hashes: WordHashes) -> pa.RecordBatch:
+        words, sizes = hashed_words(texts, hashes)
+        counted = np.repeat(np.array(training, bool), sizes)
+        levels, parts = sequences(words, sizes), []
+        for m, (codes, whole) in enumerate(levels):
+            at = np.flatnonzero(whole)
+            codes, first, which = np.unique(codes[at], return_index=True, return_inverse=True)
+            none = np.zeros(len(codes), np.uint64)
+            parts.append((codes, levels[m - 1][0][at[first] - 1] if m else none, levels[m - 1][0][at[first]] if m else none,
+                          np.bincount(which, counted[at], len(codes)).astype(np.int32)))
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        order = np.argsort(columns[0])
+        columns = [c[order] for c in columns]
+        ranges = ((columns[0] >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+        present, starts = np.unique(ranges, return_index=True)
+        ends = [*starts[1:], len(ranges)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(present.astype(np.int64)), pa.array([block] * len(present), pa.int64()),
+             *(pa.array([c[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for c in columns)],
+            names=["part", "block", "codes", "before", "after", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, block, texts, training = WordHashes(), None, [], []
+        for batch in batches:
+            for number, text, counts in zip(batch.column("block").to_pylist(), batch.column("text"),
+                                            batch.column("training").to_pylist()):
+                if number != block and texts:
+                    yield listed(block, texts, training, hashes)
+                    texts, training = [], []
+                block = number
+                texts.append(text)
+                training.append(bool(counts))
+        if texts:
+            yield listed(block, texts, training, hashes)
+    return run
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+ANSWER = "part long, block long, codes binary, before binary, after binary, n binary"
+
+
+def count_sequences(least: int) -> Callable:
+    """A function that adds up the counts of one range of hashes. It returns
+    the model's sequences in a row without a block, then for every block those
+    that it asked for."""
+    def count(lists: pa.Table) -> pa.Table:
+        codes, before, after = (joined(lists[c], np.uint64) for c in ("codes", "before", "after"))
+        known, first, which = np.unique(codes, return_index=True, return_inverse=True)
+        total = np.bincount(which, joined(lists["n"], np.int32), len(known)).astype(np.int64)
+        keep = total >= np.where(before[first] == 0, 1, least)
+        part = lists["part"][0].as_py()
+        rows = [(part, None, known[keep].tobytes(), before[first][keep].tobytes(), after[first][keep].tobytes(),
+                 total[keep].tobytes())]
+        end = 0
+        for block, size in zip(lists["block"].to_pylist(), (len(c.as_buffer()) // 8 for c in lists["codes"].combine_chunks())):
+            asked, end = which[end:end + size], end + size
+            asked = asked[keep[asked]]
+            rows.append((part, block, known[asked].tobytes(), None, None, total[asked].tobytes()))
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["part", "block", "codes", "before", "after", "n"])
     return count
 
 
-class Automaton(NamedTuple):
-    """``arcs`` by state * number of words + word: log-probability and next
-    state. ``fail`` and ``weight`` by state: where to back off, at what price;
-    ``drop``: the price of backing off to the empty state 0."""
-    numbers: dict[bytes, int]
-    arcs: dict[int, tuple[float, int]]
-    fail: list[int]
-    weight: list[float]
-    drop: list[float]
-
-
-def build_automaton(words: dict[bytes, int], levels: list[tuple[np.ndarray, np.ndarray]], total: int) -> Automaton:
-    """``words``: counts of frequent words in order of their numbers;
-    ``levels``: sorted codes and counts of frequent longer sequences;
-    ``total``: the denominator of single words' probabilities."""
-    size = len(words)
-    count = np.fromiter(words.values(), np.float64, size)
-    probability, ending = (count + 1) / total, np.zeros(size, np.int64)
-    known = np.arange(size)
-    first, shorter_first = 1, 0
-    keys, logs, following = [known], [np.log10(probability)], [known + 1]
-    fail, weight = [np.zeros(size + 1, np.int64)], [np.zeros(1)]
-    for m, (codes, n) in enumerate(levels, 2):
-        context, word = codes // max(size, 1), codes % max(size, 1)
-        shorter = word if m == 2 else find(known, ending[context] * size + word)
-        p = (n - DISCOUNT) / count[context]
-        left = 1 - np.bincount(context, p, len(count))
-        weight.append(np.log10(left / (1 - np.bincount(context, probability[shorter], len(count)))))
-        own = first + len(count) + np.arange(len(codes))
-        keys.append((first + context) * size + word)
-        logs.append(np.log10(p))
-        following.append(own if m < ORDER else first + shorter)
-        if m < ORDER:
-            fail.append(first + shorter)
-        shorter_first, first = first, first + len(count)
-        known, count, probability, ending = codes, n.astype(np.float64), p, shorter
-    fail, weight = np.concatenate(fail), np.concatenate(weight)
-    drop = weight.copy()
-    for state in range(1, len(fail)):
-        drop[state] += drop[fail[state]]  # shorter states come first
-    arcs = dict(zip(np.concatenate(keys).tolist(), zip(np.concatenate(logs).tolist(), np.concatenate(following).tolist())))
-    return Automaton({w: i for i, w in enumerate(words)}, arcs, fail.tolist(), weight.tolist(), drop.tolist())
-
-
-def traverse(found: list[bytes], model: Automaton) -> tuple[float, float, dict[bytes, int]]:
-    """Read a text: log10 probability in the automaton, that of its frequent
-    words alone, and the other words, whose own probability is yet to add."""
-    numbers, arcs, fail, weight, drop = model
-    size, state, score, single, others = len(numbers), 0, 0.0, 0.0, {}
-    for token in found:
-        word = numbers.get(token)
-        if word is None:
-            score += drop[state]
-            state = 0
-            others[token] = others.get(token, 0) + 1
-            continue
-        single += arcs[word][0]
-        while (arc := arcs.get(state * size + word)) is None:
-            score += weight[state]
-            state = fail[state]
-        score += arc[0]
-        state = arc[1]
-    return score, single, others
-
-
-def scorer(model) -> Callable:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                sizes, frequent, scores, singles, ends, words, counts = [], [], [], [], [0], [], []
-                for text in batch.column("text"):
-                    found = tokens(text.as_py())
-                    result, single, others = traverse(found, automaton)
-                    sizes.append(len(found))
-                    frequent.append(len(found) - sum(others.values()))
-                    scores.append(result)
-                    singles.append(single)
-                    words.extend(others.keys())
-                    counts.extend(others.values())
-                    ends.append(len(words))
-                ends = pa.array(ends, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("digest"), pa.array(sizes, pa.int64()),
-                     pa.array(frequent, pa.int64()), pa.array(scores), pa.array(singles),
-                     pa.ListArray.from_arrays(ends, pa.array(words, pa.binary())),
-                     pa.ListArray.from_arrays(ends, pa.array(counts, pa.int32()))],
-                    names=["doc_id", "digest", "n_tokens", "frequent", "score", "single", "words", "counts"])
+def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per sequence of the model."""
+    names = ["codes", "before", "after", "n"]
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(batch.column(c)[row].as_py(), np.int64)) for c in names],
+                                             names=["code", "before", "after", "n"])
+
+
+def backoff_weights(model: DataFrame, total: int) -> DataFrame:
+    """``code`` and ``weight`` of all states with arcs: what their arcs leave
+    over, divided by what the same words leave over in the shorter state.
+    ``total`` is the denominator of single words' probabilities."""
+    shorter = model.select(F.col("code").alias("after"), F.col("n").alias("shorter"))
+    longer = model.where("before != 0").join(shorter, "after")
+    arcs = longer.groupBy("before").agg(F.count("*").alias("arcs"), F.sum("n").alias("taken"), F.sum("shorter").alias("below"))
+    states = (model.where("before = 0").select("code", "n", F.lit(None).cast("long").alias("shorter"))
+              .unionByName(longer.select("code", "n", "shorter")))
+    left = 1 - (F.col("taken") - DISCOUNT * F.col("arcs")) / F.col("n")
+    below = F.when(F.isnull("shorter"), (F.col("below") + F.col("arcs")) / F.lit(float(total))).otherwise(
+        (F.col("below") - DISCOUNT * F.col("arcs")) / F.col("shorter"))
+    return states.join(arcs.withColumnRenamed("before", "code"), "code").select("code", F.log10(left / (1 - below)).alias("weight"))
+
+
+def find(known: np.ndarray, values: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The values of ``codes`` in the sorted array ``known``, 0 where missing."""
+    if not len(known):
+        return np.zeros(len(codes), values.dtype)
+    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    return np.where(known[place] == codes, values[place], 0)
+
+
+def add_weights(answers: pa.Table, weights: pa.Table) -> pa.Table:
+    """The answers of one range of hashes with the weights of their states."""
+    codes, values = weights["code"].to_numpy().view(np.uint64), weights["weight"].to_numpy()
+    order = np.argsort(codes)
+    codes, values = codes[order], values[order]
+    found = [find(codes, values, np.frombuffer(c.as_py(), np.uint64)).tobytes() for c in answers["codes"]]
+    return pa.table([answers["block"], answers["codes"], answers["n"], pa.array(found, pa.binary())],
+                    names=["block", "codes", "n", "weights"])
+
+
+def scorer(total: int) -> Callable:
+    """A function that reads the texts of a block. The state after a token is
+    the longest sequence of the model that ends there, so all steps of the
+    traversal are taken at once."""
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        known, counts = joined(answers["codes"], np.uint64), joined(answers["n"], np.int64)
+        weights, order = joined(answers["weights"], np.float64), np.argsort(known)
+        known, counts, weights = known[order], counts[order], weights[order]
+        words, sizes = hashed_words(texts["text"], WordHashes())
+        steps = single = context = None
+        for codes, whole in sequences(words, sizes):
+            n = np.where(whole, find(known, counts, codes), 0)
+            if steps is None:
+                seen, steps = n > 0, np.log10((n + 1) / total)
+                single = steps
+            else:
+                arc = np.log10(np.where(n > 0, n - DISCOUNT, 1) / np.where(n > 0, context, 1))
+                steps = np.where(n > 0, arc, price + steps)
+            context, price = np.roll(n, 1), np.roll(np.where(whole, find(known, weights, codes), 0), 1)
+            price[np.cumsum(sizes) - sizes] = 0  # a text begins in the empty state
+        sums = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
+        return pa.table([texts["doc_id"], texts["digest"], pa.array(sizes), pa.array(sums(seen.astype(np.int64))),
+                         pa.array(sums(single)), pa.array(sums(steps))],
+                        names=["doc_id", "digest", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
-def learn_automaton(texts: DataFrame, counts: DataFrame, n_tokens: int, n_distinct: int,
-                    max_sequences: int = MAX_SEQUENCES) -> Automaton:
-    """The automaton of all ``texts``, whose token counts are ``counts``."""
-    least = max(1, -(-n_tokens // max_sequences))
-    words = {bytes(r.token): r.n for r in counts.where(F.col("n") >= least).orderBy("token").collect()}
-    numbers, levels = {w: i for i, w in enumerate(words)}, []
-    for _ in range(2, ORDER + 1):
-        counter = sequence_counter(numbers, [codes for codes, _ in levels])
-        found = (texts.mapInArrow(counter, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= least).toPandas().sort_values("code"))
-        levels.append((found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)))
-    return build_automaton(words, levels, n_tokens + n_distinct + 1)
-
-
-def score_texts(documents: DataFrame, training: Column, max_sequences: int = MAX_SEQUENCES) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, least: int = LEAST) -> DataFrame:
     """Log10 probability of every text under a model of the rows for which
     ``training`` holds.
 
     ``base_score`` sums log10((c + 1) / (N + V + 1)) over the tokens, with a
     token's count c, all N and the V distinct training tokens; ``score`` is
     the automaton's, which backs off to the same probabilities. ``n_known``
-    counts tokens seen in training, ``train_tokens`` is N.
+    counts tokens seen in training, ``train_tokens`` is N. Longer sequences
+    are in the model from ``least`` occurrences.
 
     Null texts count as empty and have one token, the end. Rows that repeat
     both id and text come back once. Other columns are ignored. Without
@@ -210,31 +231,25 @@ def score_texts(documents: DataFrame, training: Column, max_sequences: int = MAX
     """
     rows = documents.select("doc_id", F.xxhash64("text").alias("digest"),
                             F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), training.alias("training"))
-    texts = rows.where("training").select("text")
-    counts = stored(texts.mapInArrow(count_tokens, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n")),
-                    "token-counts")
-    n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = documents.sparkSession.sparkContext.broadcast(
-        learn_automaton(texts, counts, n_tokens, n_distinct, max_sequences))
-    schema = (f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, digest long, n_tokens long, "
-              "frequent long, score double, single double, words array<binary>, counts array<int>")
-    read = rows.select("doc_id", "digest", "text").mapInArrow(scorer(model), schema)
-    # One row per infrequent word; the first row of a text also carries its other figures.
-    whole = F.struct("n_tokens", "frequent", "score", "single")
-    spread = (read.select("doc_id", "digest", whole.alias("whole"), F.posexplode_outer(F.arrays_zip("words", "counts")))
-              .select("doc_id", "digest", F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("whole")).alias("whole"),
-                      F.col("col.words").alias("token"), F.col("col.counts").alias("times")))
-    own = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n_tokens + n_distinct + 1)))
-    sums = (spread.join(counts, "token", "left").groupBy("doc_id", "digest")
-            .agg(F.count("whole").alias("repeats"), F.max("whole").alias("whole"),
-                 F.coalesce(F.sum(own), F.lit(0.0)).alias("own"),
-                 F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("times"))), F.lit(0)).alias("seen")))
-    added = F.col("own") / F.col("repeats")
-    return sums.select(
-        "doc_id", F.col("whole.n_tokens").alias("n_tokens"),
-        (F.col("whole.frequent") + F.expr("seen div repeats")).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("whole.single") + added).alias("base_score"),
-        (F.col("whole.score") + added).alias("score"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    texts = stored(rows.mapInArrow(deal_blocks, f"block long, doc_id {kind}, digest long, text binary, training boolean"),
+                   "text-blocks")
+    n_ranges = max(1, texts.agg(F.count_distinct("block")).first()[0])
+    answers = stored(texts.select("block", "text", "training").mapInArrow(ask(n_ranges), ANSWER)
+                     .groupBy("part").applyInArrow(count_sequences(least), ANSWER), "sequence-counts")
+    model = answers.where("block is null").select("codes", "before", "after", "n").mapInArrow(
+        spread, "code long, before long, after long, n long")
+    n_tokens, n_distinct = model.where("before = 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = n_tokens + n_distinct + 1
+    part = F.shiftright(F.shiftrightunsigned("code", 32) * F.lit(n_ranges).cast("long"), 32)
+    weighted = (answers.where("block is not null").select("part", "block", "codes", "n").groupBy("part")
+                .cogroup(backoff_weights(model, total).withColumn("part", part).groupBy("part"))
+                .applyInArrow(add_weights, "block long, codes binary, n binary, weights binary"))
+    result = f"doc_id {kind}, digest long, n_tokens long, n_known long, base_score double, score double"
+    scores = (texts.select("block", "doc_id", "digest", "text").groupBy("block").cogroup(weighted.groupBy("block"))
+              .applyInArrow(scorer(total), result))
+    return scores.dropDuplicates(["doc_id", "digest"]).select(
+        "doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:

@@ -42,14 +42,15 @@ def plain_model(texts, least):
     return p, grams[1], total
 
 
-@pytest.mark.parametrize("max_sequences", [10 ** 9, 5000])
-def test_scores_match_the_definition(spark, max_sequences):
+@pytest.mark.parametrize("least", [1, 2, 21])
+def test_scores_match_the_definition(spark, monkeypatch, least):
+    monkeypatch.setattr(lm, "BLOCK_BYTES", 500)
     rows = make_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
-    got = lm.score_texts(docs, F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True)), max_sequences).collect()
+    got = lm.score_texts(docs, F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True)), least).collect()
     train = [lm.tokens((t or "").encode()) for i, t, _ in rows if i is None or i % 4 != 1]
     n = sum(map(len, train))
-    p, counts, total = plain_model(train, max(1, -(-n // max_sequences)))
+    p, counts, total = plain_model(train, least)
     want = {}
     for doc_id, text, _ in rows:
         t = lm.tokens((text or "").encode())
@@ -64,6 +65,13 @@ def test_scores_match_the_definition(spark, max_sequences):
     assert sum(p((b"a", b"b"), (w,)[0]) for (w,) in counts) + p((b"a", b"b"), b"never") == pytest.approx(1)
 
 
+def test_sequences_seen_twice_count_in_a_large_corpus(spark):
+    docs = spark.createDataFrame([(1, "w " * 700_000), (2, "seldom seen words"), (3, "seldom seen words")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r for r in lm.score_texts(docs, F.lit(True)).collect()}
+    assert got[2].score == pytest.approx(math.log10(3 / got[2].train_tokens) + 3 * math.log10(1.5 / 2), abs=1e-4)
+
+
 def test_no_training_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {(r.n_tokens, r.n_known, r.base_score, r.score) for r in lm.score_texts(docs, F.lit(False)).collect()} == {
