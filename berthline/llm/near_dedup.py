@@ -13,7 +13,9 @@ Equal texts are compared once for all. In each band every text is compared
 with one leader, so a group of copies costs one comparison per member. Texts
 that share a band but are still apart are then compared pair by pair where they
 are few, and with further leaders where they are many, until a round links
-nothing new. So no large group gives all its pairs.
+nothing new. By then most copies are in one class. What is still apart in such
+a band is compared in full: every text outside the band's largest class with
+all others, in pieces of limited size.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 #: Up to so many texts in a band, all pairs not yet linked are compared.
 SMALL_BUCKET = 16
+#: Texts on either side of one piece of a large band.
+PIECE = 1000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SIDE = np.uint64(0xD1B54A32D192ED03)
 
@@ -182,23 +186,73 @@ def candidate_pairs(members: DataFrame, turn: int, similarity: float) -> DataFra
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_root", "b_root").distinct())
 
 
+def compare_piece(similarity: float) -> Callable:
+    """A function that compares the texts with ``asks`` with all others of one
+    piece. It returns one link for each text and class found."""
+    def compare(piece: pa.Table) -> pa.Table:
+        asks = piece["asks"].to_numpy()
+        nodes, roots = piece["node"].to_numpy(), piece["root"].to_numpy()
+        sets = piece["elements"].combine_chunks()
+        ends = sets.offsets.to_numpy()
+        values, sizes = sets.values.to_numpy(), np.diff(ends)
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        held = np.flatnonzero(~asks[owner])
+        held = held[np.argsort(values[held], kind="stable")]
+        known, owner = values[held], owner[held]
+        links = []
+        for one in np.flatnonzero(asks):
+            own = np.sort(values[ends[one]:ends[one + 1]])
+            start = np.searchsorted(known, own)
+            count = np.searchsorted(known, own, "right") - start
+            found = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            shared = np.bincount(owner[found], minlength=len(nodes))
+            alike = np.flatnonzero((shared >= similarity * (sizes[one] + sizes - shared)) & (roots != roots[one]) & ~asks)
+            for other in alike[np.unique(roots[alike], return_index=True)[1]]:
+                links.append((nodes[one], nodes[other], roots[one], roots[other]))
+        return pa.table([pa.array(c, pa.int64()) for c in np.array(links, np.int64).reshape(-1, 4).T],
+                        names=["a", "b", "a_root", "b_root"])
+    return compare
+
+
+def remaining_links(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts of different components in large bands, found by
+    comparing every such pair. ``members`` as for :func:`candidate_pairs`."""
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    classes = large.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    bands = (classes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"))
+             .where("n > most.n")
+             .select("bucket", F.col("most.root").alias("largest"), F.ceil(F.col("n") / PIECE).alias("pieces"),
+                     F.ceil((F.col("n") - F.col("most.n")) / PIECE).alias("asking")))
+    texts = large.select("bucket", "node", "root").join(bands, "bucket")
+    place = lambda n: F.pmod(F.xxhash64("node"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    held = texts.select("bucket", place(F.col("pieces")).alias("piece"), every("asking").alias("part"), "node", "root",
+                        F.lit(False).alias("asks"))
+    asking = texts.where("root != largest").select("bucket", every("pieces").alias("piece"), place(F.col("asking")).alias("part"),
+                                                   "node", "root", F.lit(True).alias("asks"))
+    return (held.unionByName(asking).join(elements, "node").select("bucket", "piece", "part", "node", "root", "asks", "elements")
+            .groupBy("bucket", "piece", "part").applyInArrow(compare_piece(similarity), "a long, b long, a_root long, b_root long")
+            .distinct())
+
+
 def linked_classes(members: DataFrame, elements: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``root`` for all ``members``: the components formed by links
     between texts that share a band."""
     nodes = stored(members.select("node", F.col("node").alias("root"), F.lit(0).cast("long").alias("links")).distinct(),
                    "classes-so-far")
-    turn = 0
-    while True:
+    turn, last = 0, False
+    while not last:
         pairs = candidate_pairs(members.join(nodes, "node"), turn, similarity)
         found = stored(similar_pairs(pairs, elements, similarity), "links")
-        if found.isEmpty() and turn > 0:
-            return nodes.select("node", "root")
+        if turn > 0 and found.isEmpty():
+            found, last = stored(remaining_links(members.join(nodes, "node"), elements, similarity), "links"), True
         joined = connected_components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
         more = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("more"))
         nodes = stored(nodes.join(joined.toDF("root", "top"), "root", "left").join(more, "node", "left")
                        .select("node", F.coalesce("top", "root").alias("root"),
                                (F.col("links") + F.coalesce("more", F.lit(0))).alias("links")), "classes-so-far")
         turn += 1
+    return nodes.select("node", "root")
 
 
 def near_copies(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -70,6 +70,18 @@ def test_classes_match_brute_force(spark, monkeypatch, small_bucket):
         assert out.columns == docs.columns and out.count() == len(set(want))
 
 
+@pytest.mark.parametrize("piece", [1000, 30])
+def test_copies_within_a_large_family_are_found(spark, monkeypatch, piece):
+    """All texts share a template and are just too different; ten pairs are not."""
+    monkeypatch.setattr(near_dedup, "PIECE", piece)
+    template = " ".join(f"t{i}" for i in range(304))
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(i, f"{template} {own(f'a{i}', 40)}") for i in range(200)]
+    rows += [(200 + i, f"{template} {own(f'p{i // 2}', 3)} {own(f'b{i}', 37)}") for i in range(20)]
+    got = {r.doc_id: r.class_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i if i < 200 else i - i % 2 for i in range(220)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).count() == 0
