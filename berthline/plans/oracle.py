@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["arrivals", "reconciliation", "ingest", "nutrients", "series", "forecasting", "documents", "reports"]
+MODULES = ["arrivals", "refresh", "reconciliation", "ingest", "nutrients", "series", "forecasting", "documents", "reports"]
 
 
 def oracle_queries() -> dict[str, str]:

@@ -1,45 +1,45 @@
-"""Replay landed tables through the streaming jobs.
+"""Build the streaming jobs' tables from tables that have already landed.
 
-A table that already lies in one place is laid out again as files in order of
-arrival and read as a stream, to rebuild a job's table from its history. No
-row is changed, added or dropped.
+The landed files are read as a stream as they are, a bounded number of bytes
+at a time, so a job starts with all history and goes on from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from berthline.plans.sql_parts import LEDGER
 from berthline.session import new_run_dir
-from berthline.sources.tables import read_table
-from berthline.streaming.jobs import ledger_revision_merge, lineup_latest_snapshot, rain_feed_daily
+from berthline.sources.tables import table_path
+from berthline.streaming.jobs import ledger_revision_merge, lineup_latest_snapshot, nutrient_rollup, rain_feed_daily
 
+BATCH_BYTES = 64 << 30
 
-def land_by_arrival(table: DataFrame, arrival: str, folder: str, files: int = 12) -> str:
-    """Write ``table`` in one pass as about ``files`` files, each holding one
-    range of arrival times. Give more files for larger tables."""
-    table.repartitionByRange(files, arrival).write.parquet(folder)
-    return folder
 
-
-def _replay(job, spark: SparkSession, base_dir: str, table: str, arrival: str, files: int) -> DataFrame:
+def _replay(job, spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     folder = new_run_dir(spark, f"{table}-replay")
-    landing = land_by_arrival(read_table(spark, base_dir, table), arrival, f"{folder}/landing", files)
-    return job(spark, landing, f"{folder}/table", f"{folder}/checkpoint", files_per_batch=max(1, files // 3))
+    # as a pattern, since a table may also be a single file
+    return job(spark, f"{table_path(base_dir, table)}*", f"{folder}/table", f"{folder}/checkpoint", bytes_per_batch=BATCH_BYTES)
+
+
+def replay_ledger_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current ledger from all rows as they were published."""
+    return _replay(ledger_revision_merge, spark, base_dir, "ledger_entries")
 
 
-def replay_ledger_revisions(spark: SparkSession, base_dir: str, files: int = 12) -> DataFrame:
-    """The current ledger, rebuilt from all rows as they were published."""
-    return _replay(ledger_revision_merge, spark, base_dir, "ledger_entries", "recorded_at", files)
+def replay_lineup_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each agent's latest snapshot from all rows as they landed."""
+    return _replay(lineup_latest_snapshot, spark, base_dir, "lineup_reports")
 
 
-def replay_lineup_snapshots(spark: SparkSession, base_dir: str, files: int = 12) -> DataFrame:
-    """Each agent's latest snapshot, rebuilt from all rows as they landed."""
-    return _replay(lineup_latest_snapshot, spark, base_dir, "lineup_reports", "ingested_at", files)
+def replay_rain_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily rainfall from all responses as they were fetched."""
+    return _replay(rain_feed_daily, spark, base_dir, "rain_responses")
 
 
-def replay_rain_feed(spark: SparkSession, base_dir: str, files: int = 6) -> DataFrame:
-    """Daily rainfall, rebuilt from all responses as they were fetched."""
-    return _replay(rain_feed_daily, spark, base_dir, "rain_responses", "fetched_at", files)
+def replay_nutrient_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Imported nutrient mass from all declarations as they were published."""
+    return _replay(nutrient_rollup, spark, base_dir, "ledger_entries")
 
 
 # Reference SQL for the final state of each stream, computed in batch.
@@ -56,3 +56,11 @@ SELECT source, snapshot_date, row_id, etb, vessel, port, product, quantity
 FROM r JOIN latest USING (source, snapshot_date)
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY ingested_at) = 1
 """
+
+REPLAY_NUTRIENT_ROLLUP_SQL = f"""WITH {LEDGER},
+m AS (SELECT strftime(period_date, '%Y-%m') AS month, port, product, vol_dec, vol * COALESCE(n, 0) AS mass_n, vol * COALESCE(p, 0) AS mass_p,
+        vol * COALESCE(k, 0) AS mass_k
+      FROM ledger_v WHERE period_date IS NOT NULL AND port IS NOT NULL AND product IS NOT NULL)
+SELECT month, port, product, count(*) AS declarations, CAST(sum(vol_dec) AS DOUBLE) AS volume, sum(mass_n) AS mass_n, sum(mass_p) AS mass_p, sum(mass_k) AS mass_k
+FROM m GROUP BY month, port, product HAVING sum(vol_dec) <> 0 OR sum(mass_n) <> 0 OR sum(mass_p) <> 0 OR sum(mass_k) <> 0
+"""

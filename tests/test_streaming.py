@@ -6,14 +6,12 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from berthline.sources.tables import SCHEMAS
-from berthline.streaming.jobs import lineup_latest_snapshot, ledger_revision_merge, rain_feed_daily
+from berthline.streaming.jobs import lineup_latest_snapshot, ledger_revision_merge, nutrient_rollup, rain_feed_daily
 from berthline.plans.series import PORT_RAINFALL_DAILY_SQL
 from berthline.streaming import replay
-from berthline.streaming.replay import land_by_arrival
 from berthline.streaming.upsert import compact, read_log, read_upserted
 from tests.oracle import assert_same, duck
 
@@ -72,16 +70,20 @@ def test_latest_snapshot_ignores_late_rows_of_older_snapshots(spark, scratch):
     assert read_log(spark, os.path.join(scratch, "t"), out.schema).count() == 3  # older rows are gone
 
 
-def test_replay_lands_every_row_once_in_ranges_of_arrival(spark, scratch):
-    t = dt.datetime(2026, 6, 12)
-    rows = [lineup_row(i, "A", None, t + dt.timedelta(hours=i * 7 % 50)) for i in range(50)]
-    table = spark.createDataFrame(rows, SCHEMAS["lineup_reports"])
-    path = land_by_arrival(table, "ingested_at", os.path.join(scratch, "landing"), 5)
-    landed = spark.read.parquet(path).withColumn("file", F.input_file_name())
-    spans = sorted((r.a, r.b) for r in landed.groupBy("file").agg(
-        F.min("ingested_at").alias("a"), F.max("ingested_at").alias("b")).collect())
-    assert landed.count() == 50 and len(spans) > 1
-    assert all(b < c for (_, b), (c, _) in zip(spans, spans[1:]))
+def test_nutrient_rollup_takes_back_what_revisions_replace(spark, scratch):
+    t = dt.datetime(2026, 5, 2)
+    args = (os.path.join(scratch, "landing"), os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+    rows = lambda: {(r.month, r.port, r.product): tuple(r)[3:] for r in nutrient_rollup(spark, *args).collect()}
+    land(spark, scratch, "f1", [ledger_row(1, 1, "0.1", t), ledger_row(2, 1, "0.2", t), ledger_row(2, 1, "0.2", t), ledger_row(3, 2, "0", t)], "ledger_entries")
+    key = ("2026-05", "P", "UREA")
+    volume, mass = 0.3, 0.1 * 0.46 + 0.2 * 0.46
+    assert rows() == {key: (3, pytest.approx(volume), pytest.approx(mass), 0.0, 0.0)}
+    # another month and product; a revision that cannot be used; late and lower ones
+    moved = (1, 3, "2026-06-01", "P", "MOP", "I", "5", 0.0, 0.0, 0.6, t)
+    land(spark, scratch, "f2", [moved, ledger_row(1, 2, "7", t)], "ledger_entries")
+    land(spark, scratch, "f3", [(2, 2, "n/d", "P", "UREA", "I", "7", 0.46, 0.0, 0.0, t), ledger_row(3, 1, "9", t)], "ledger_entries")
+    assert rows() == {("2026-06", "P", "MOP"): (1, 5.0, 0.0, 0.0, 3.0)}  # what is left of May is exactly nothing
+    assert rows() == {("2026-06", "P", "MOP"): (1, 5.0, 0.0, 0.0, 3.0)}
 
 
 def rain_row(rid, status, body, at):
@@ -106,7 +108,8 @@ def test_rain_feed_counts_each_reading_once(spark, scratch):
 @pytest.mark.parametrize("job, sql", [
     (replay.replay_ledger_revisions, replay.REPLAY_LEDGER_REVISIONS_SQL),
     (replay.replay_lineup_snapshots, replay.REPLAY_LINEUP_SNAPSHOTS_SQL),
-    (replay.replay_rain_feed, PORT_RAINFALL_DAILY_SQL)])
+    (replay.replay_rain_feed, PORT_RAINFALL_DAILY_SQL),
+    (replay.replay_nutrient_rollup, replay.REPLAY_NUTRIENT_ROLLUP_SQL)])
 def test_replayed_tables_match_batch_sql(spark, data_root, job, sql):
     base = os.path.join(data_root, "sf0.01")
     assert_same(job(spark, base), duck(base, sql))
