@@ -33,11 +33,11 @@ from berthline.llm.storage import stored
 from berthline.llm.words import FOLD
 from berthline.sources.tables import read_table
 
-CHAIN = 32
+CHAIN = 16
 #: Word beginnings of these lengths are features, and so is the whole word.
 STARTS = range(3, 8)
 #: At most this many labelled documents are learned from, and features kept.
-SAMPLE_DOCUMENTS = 8_000
+SAMPLE_DOCUMENTS = 5_000
 MAX_FEATURES = 20_000
 #: How sure a feature has to be (log-likelihood ratio) and how much more often
 #: it has to occur in toxic documents to mark a word as toxic.
@@ -69,7 +69,9 @@ class Word(NamedTuple):
 
 def folded(text: bytes) -> bytes:
     """Every byte in its place, with spaces for all that is between words."""
-    return SIGNS.sub(lambda m: b" " * len(m[0]), text).translate(FOLD)
+    if b"\xC2" in text or b"\xE2" in text:
+        text = SIGNS.sub(lambda m: b" " * len(m[0]), text)
+    return text.translate(FOLD)
 
 
 def features(word: bytes) -> list[str]:
@@ -196,7 +198,7 @@ def labelled_chains(telling: dict[str, float]) -> Callable[[Iterator[pa.RecordBa
     return cut
 
 
-def fit_field(chains: list[tuple[str, int]], names: list[str], rounds: int = 150, rate: float = 0.2, penalty: float = 0.5) -> Field:
+def fit_field(chains: list[tuple[str, int]], names: list[str], rounds: int = 60, rate: float = 0.3, penalty: float = 0.5) -> Field:
     """Maximise the likelihood of the labelled chains, each counted as often as
     it occurs, by gradient steps of adapted size."""
     place = {name: i for i, name in enumerate(names)}
