@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from berthline.functions import strip_spaces, decode_text, resolve_url, safe_name
 
-ANCHOR = r"(?is)<a\s[^>]*?href\s*=\s*[\"']([^\"']*)[\"'][^>]*>(.*?)</a>"
+# An attribute value may hold anything between its quotes, so tags are read
+# quote by quote; ``href`` has to be the whole name of an attribute.
+IN_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')"""
+ANCHOR = rf"""(?is)<a(?=\s){IN_TAG}*?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+){IN_TAG}*>(.*?)</a>"""
+QUOTED = r"""(?s)^(["'])(.*)\1$"""
 TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
@@ -31,7 +35,7 @@ def first_matching_link(pages: DataFrame, targets) -> DataFrame:
     links = p.select("page_id", "url", F.regexp_extract_all("html", F.lit(ANCHOR), 1).alias("hrefs"),
                      F.regexp_extract_all("html", F.lit(ANCHOR), 2).alias("texts"))
     links = links.select("page_id", "url", F.posexplode(F.arrays_zip("hrefs", "texts")).alias("pos", "a"))
-    links = links.select("page_id", "url", "pos", F.col("a.hrefs").alias("href"),
+    links = links.select("page_id", "url", "pos", F.regexp_replace("a.hrefs", QUOTED, "$2").alias("href"),
                          F.upper(inner_text(F.col("a.texts"))).alias("link_text"))
     tgt = F.array(*[F.lit(t) for t in targets])
     hits = (links.withColumn("target", F.explode(tgt))

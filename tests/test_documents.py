@@ -45,6 +45,16 @@ def pages(spark, rows):
     return spark.createDataFrame([(i, u, c, None, bytearray(b)) for i, u, c, b in rows], SCHEMAS["port_pages"])
 
 
+def test_links_are_read_by_attribute_name_and_quotes(spark):
+    links = {"bare": '<a class=x href=doc.pdf target=_blank>', "data": '<a data-href="bad" href="good">', "apostrophe": """<a title='a > b' href="it's.pdf">""",
+             "single": "<A HREF = 'one.pdf' >", "other": '<a data-href="bad">', "abbr": '<abbr href="bad">'}
+    html = "".join(f"{tag}{name} line</a>" for name, tag in links.items())
+    page = spark.createDataFrame([(1, "https://p.test/x/", "utf-8", html.encode())], "page_id long, url string, charset string, body binary")
+    got = {r.target: r.url for r in first_matching_link(page, [f"{n.upper()} LINE" for n in links]).collect()}
+    assert got == {"BARE LINE": "https://p.test/x/doc.pdf", "DATA LINE": "https://p.test/x/good", "APOSTROPHE LINE": "https://p.test/x/it's.pdf",
+                   "SINGLE LINE": "https://p.test/x/one.pdf"}
+
+
 def test_first_matching_link(spark):
     html = ('<ul><li><a href="/x.pdf">Manobras</a></li><li><a class="l" href="docs/a.pdf">  Line Up de '
             'Carga <b>Geral</b> 1 </a></li><li><a href="//f.test/b.pdf">LINE UP DE CARGA GERAL 2</a></li></ul>')

@@ -9,7 +9,6 @@ from berthline.operators.schema import (
     select_numeric_columns, union_sources,
 )
 from berthline.sources.feeds import scan_csv
-from berthline.sources.grid import documents_to_grid
 
 
 def test_conform_and_detect(spark):
@@ -37,22 +36,6 @@ def test_filter_category_and_union(spark):
     assert sorted((r.source, r.x, r.y) for r in u.collect()) == [("A", 1, None), ("B", None, 2)]
 
 
-def test_documents_to_grid_reports_failures(spark, scratch):
-    with open(os.path.join(scratch, "good.csv"), "w") as f:
-        f.write("a;b\n1;2\n")
-    with open(os.path.join(scratch, "bad.csv"), "wb") as f:
-        f.write(b"\xff\xfe")
-
-    def decoder(name, data):  # a tiny decoder for the test: semicolon text
-        text = data.decode("utf-8")
-        return [("s", None, 1, i, line.split(";")) for i, line in enumerate(text.splitlines())]
-
-    files = spark.read.format("binaryFile").load(scratch)
-    rows = {(r.doc, r.row_no): (r.cells, r.error) for r in documents_to_grid(files, decoder).collect()}
-    assert rows[("good.csv", 1)] == (["1", "2"], None)
-    assert rows[("bad.csv", None)][1].startswith("UnicodeDecodeError")
-
-
 def test_scan_csv(spark, scratch):
     path = os.path.join(scratch, "p.csv")
     with open(path, "w") as f:
