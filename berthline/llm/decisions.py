@@ -21,7 +21,8 @@ def keep_decided(documents: DataFrame, decisions: DataFrame, digest: Column) ->
     key = lambda value: F.concat_ws("=", value.cast("string"), F.col("doc_id").cast("string")).alias("row_key_")
     marked = stored(decisions.where("NOT kept OR repeats > 1").select(key(F.col("digest")), F.col("kept").alias("row_kept_")),
                     "rows-to-drop")
-    judged = documents.select("*", key(digest)).join(marked.hint("merge"), "row_key_", "left")
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")  # apart from the columns needed here
+    judged = documents.select(row, key(digest)).join(marked.hint("merge"), "row_key_", "left")
     place = F.row_number().over(W.partitionBy("row_key_").orderBy("row_key_"))
     return (judged.where("row_kept_ IS NULL OR row_kept_").withColumn("row_place_", place).where("row_place_ = 1")
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+            .select("row.*"))

@@ -8,7 +8,7 @@ that ends them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: How a turn is rendered: before the role, before the text, after the text.
@@ -47,20 +47,22 @@ def format_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
 
     A pair of more turns than ``turns_per_row`` goes on in rows with a higher
     ``part``; their texts follow one another, and spans count from the start of
-    the row. Null roles and texts count as empty, a null turn as the first. Of
-    rows that repeat side and turn, the one that sorts last is taken. Rows of
-    another side and other columns are ignored. An empty table gives an empty
+    the row. Null roles and texts count as empty. A side's turns follow their
+    number, null first, then role and text, so different turns of one number
+    follow one another; a row that repeats another counts once. Rows of another
+    side and other columns are ignored. An empty table gives an empty
     result.
     """
     said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    side = lambda name: F.max(F.when(F.col("side") == name, said)).alias(name)
-    paired = (turns.where(F.col("side").isin("chosen", "rejected"))
-              .groupBy("pair_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"))
-              .agg(side("chosen"), side("rejected")))
+    side = lambda name: F.max(F.when(F.col("side") == name, F.col("said"))).alias(name)
+    in_order = Window.partitionBy("pair_id", "side").orderBy("turn", "said.role", "said.text")
+    paired = (turns.where(F.col("side").isin("chosen", "rejected")).select("pair_id", "side", "turn", said.alias("said"))
+              .withColumn("turn", (F.dense_rank().over(in_order) - 1).cast("long"))
+              .groupBy("pair_id", "turn").agg(side("chosen"), side("rejected")))
     parting = paired.groupBy(F.col("pair_id").alias("parted")).agg(
         F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("parting"))
     ordered = (paired.join(parting, F.col("pair_id").eqNullSafe(F.col("parted")))
-               .groupBy("pair_id", "parting", F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part"))
+               .groupBy("pair_id", "parting", F.floor(F.col("turn") / turns_per_row).alias("part"))
                .agg(F.array_sort(F.collect_list(F.struct("turn", "chosen", "rejected"))).alias("turns")))
     shared = F.filter("turns", lambda t: F.col("parting").isNull() | (t["turn"] < F.col("parting")))
     after = lambda name: F.transform(

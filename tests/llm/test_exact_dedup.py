@@ -44,3 +44,9 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_copies(docs).count() == 0
     assert drop_exact_copies(docs).count() == 0
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, 1, True), (2, "a  b", 8, 2, False)], "doc_id long, text string, row_key_ int, row_place_ int, row_kept_ boolean")
+    kept = drop_exact_copies(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "a b", 7, 1, True)]

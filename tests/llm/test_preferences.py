@@ -43,3 +43,11 @@ def test_long_conversations_go_on_in_further_rows(spark):
     for name in ("prompt", "chosen", "rejected"):
         assert "".join(r[name] for r in parts) == whole[name] != ""
     assert format_preferences(docs.limit(0)).count() == 0
+
+
+def test_turns_that_share_a_number_all_stay(spark):
+    turns = [(1, side, 0, "user", text) for side in ("chosen", "rejected") for text in ("a question", "another question")]
+    turns += [(1, "chosen", 2, "assistant", "yes"), (1, "rejected", 9, "assistant", "no"), (1, "rejected", 9, "assistant", "no")]
+    (r,) = format_preferences(spark.createDataFrame(turns, SCHEMA)).collect()
+    assert r.prompt == render([("user", "a question"), ("user", "another question")])
+    assert (r.chosen, r.rejected) == (render([("assistant", "yes")]), render([("assistant", "no")]))
