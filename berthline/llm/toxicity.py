@@ -248,13 +248,14 @@ def fit_documents(rows: list, penalty: float = 0.1) -> tuple[float, ...]:
     return tuple(weights.tolist())
 
 
-def learn_field(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Field:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1). Of more
-    than ``sample_documents`` rows, those with the smallest hash are taken.
-    Without toxic rows the field finds nothing toxic."""
-    ids = (labelled.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+def learn_field(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Field:
+    """Learn from ``documents`` (``doc_id``, ``text``) by ``labels`` (``doc_id``,
+    ``toxic`` 0 or 1). Of more than ``sample_documents`` labels, those with the
+    smallest hash are taken, so that only their texts move. Without toxic
+    documents the field finds nothing toxic."""
+    ids = (labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_documents))
-    sample = stored(labelled.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic").repartition(32), "labelled-sample")
+    sample = stored(documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic").repartition(32), "labelled-sample")
     telling = telling_features(sample)
     if not telling:
         return Field({}, -50.0, np.zeros((2, 2)))
@@ -339,7 +340,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How toxic every document is, learned from four fifths of the labels."""
     documents = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    field = learn_field(documents.select("doc_id", "text").join(labels, "doc_id"))
+    field = learn_field(documents, labels)
     tagged = tag_toxicity(documents, field, ["doc_id"])
     return tagged.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")

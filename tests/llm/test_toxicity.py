@@ -44,7 +44,8 @@ def test_odd_rows(spark):
     # The documents are made up for the test.
     clean, bad = "the ship will berth at noon and unload. ", "you are all trash and scum today. "
     rows = [(i, clean * (i % 5 + 1), 0) for i in range(60)] + [(i, clean + bad, 1) for i in range(60, 80)]
-    field = tox.learn_field(spark.createDataFrame([*rows, (80, None, 0), (81, clean, None), (60, clean + bad, 1)], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([*rows, (80, None, 0), (81, clean, None), (60, clean + bad, 1), (None, bad, 1)], "doc_id long, text string, toxic int")
+    field = tox.learn_field(labelled, labelled.select("doc_id", "toxic"))
     docs = spark.createDataFrame([(1, "É só trash scum", 0.5), (2, None, None), (3, "", 1.0), (4, clean * 50_000, 0.0), (4, clean * 50_000, 0.0),
                                   (None, bad, 0.0)], "doc_id long, text string, score double")
     got = tox.tag_toxicity(docs, field, docs.columns[::2]).collect()
@@ -57,6 +58,6 @@ def test_odd_rows(spark):
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([(1, "trash", 0)], "doc_id long, text string, toxic int")
     for labelled in (none, none.limit(0), none.withColumn("toxic", F.lit(None).cast("int"))):
-        field = tox.learn_field(labelled)
+        field = tox.learn_field(labelled, labelled)
         assert tox.tag_toxicity(none, field, ["doc_id"]).first().score < 0.5
     assert tox.tag_toxicity(none.limit(0), field, ["doc_id"]).count() == 0
