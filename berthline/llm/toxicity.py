@@ -233,8 +233,9 @@ def fit_field(chains: list[tuple[str, int]], names: list[str], rounds: int = 60,
 
 
 def evidence(expected: np.ndarray, top: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """What a document's score is made of."""
-    return np.stack([np.ones(len(top)), np.log(expected + 1e-3), top, np.log(n_words + 1.0)], axis=1)
+    """What a document's score is made of. Length only counts together with
+    words that were found, so texts without any all have the same score."""
+    return np.stack([np.ones(len(top)), np.log(expected + 1e-3), top, top * np.log(n_words + 1.0)], axis=1)
 
 
 def fit_documents(rows: list, penalty: float = 0.1) -> tuple[float, ...]:
@@ -323,11 +324,11 @@ def tag_toxicity(documents: DataFrame, field: Field, keep: list[str], threshold:
     """One row per document: ``row`` with the columns of ``keep``, its ``score``
     from 0 to 1 and its toxic ``passages`` (code points, end excluded).
 
-    Null texts count as empty; texts without a word get the lowest score. Only
-    ``text`` is looked at. Repeated rows and empty tables need no special care.
+    Null texts count as empty; texts without a telling word all get one score.
+    Only ``text`` is looked at. Repeated rows and empty tables need no special care.
     """
     base, expected, top, length = map(F.lit, field.document)
-    weight = base + expected * F.log(F.col("expected") + 1e-3) + top * F.col("top") + length * F.log(F.col("n_words") + 1.0)
+    weight = base + expected * F.log(F.col("expected") + 1e-3) + top * F.col("top") + length * F.col("top") * F.log(F.col("n_words") + 1.0)
     return tag_words(documents, field, keep, threshold).select("row", (1 / (1 + F.exp(-weight))).alias("score"), "passages")
 
 
