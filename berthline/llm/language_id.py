@@ -11,8 +11,8 @@ what reaches the driver is one vector per language.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -27,8 +27,15 @@ DIMENSIONS = 1024
 #: Letters share 1023 vectors by code point; 0 stands for all that is between words.
 LETTERS = 1024
 SEED = 20
-#: Letters read at once, so that a very long text needs no more memory.
-PIECE = 1 << 20
+#: Letters held at once, so that very long texts need no more memory.
+PIECE = 1 << 18
+#: Texts whose vectors are bundled together, and distinct trigrams per step.
+TEXTS_BITS, STEP = 7, 2048
+#: A cosine with a profile of another language is noise around 0 with a standard
+#: deviation of 1 / sqrt(DIMENSIONS). Texts below so many deviations resemble none.
+NOISE_DEVIATIONS = 3.5
+#: Shorter texts hold too few trigrams to tell a language from noise.
+TELLING_LETTERS = 40
 #: Profiles are sent to every task, so their number has a bound.
 MAX_LANGUAGES = 2000
 UNKNOWN = "und"
@@ -75,32 +82,42 @@ def trigrams(text: str) -> Iterator[np.ndarray]:
         yield ((letters[:-2] << 20) | (middle << 10) | letters[2:])[middle > 0]
 
 
-def add_counts(total: dict[int, int], codes: np.ndarray) -> None:
-    for code, n in zip(*(x.tolist() for x in np.unique(codes, return_counts=True))):
-        total[code] += n
-
-
-def bundle(counts: dict[int, int]) -> np.ndarray:
+def profile_rows(lang: str, counts: Counter) -> pa.RecordBatch:
+    """The bundle of counted trigrams, one row per dimension."""
     codes, n = np.fromiter(counts, np.int64, len(counts)), np.fromiter(counts.values(), np.float64, len(counts))
     total = np.zeros(DIMENSIONS)
-    for at in range(0, len(codes), 8192):
-        total += n[at:at + 8192] @ trigram_vectors(codes[at:at + 8192])
-    return total
+    for at in range(0, len(codes), STEP):
+        total += n[at:at + STEP] @ trigram_vectors(codes[at:at + STEP])
+    return pa.RecordBatch.from_arrays([pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)),
+                                       pa.array(total)], names=["lang", "place", "value"])
 
 
 def partial_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the texts' vectors per language, over the rows of one task."""
-    counts: dict[str, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+    """Sums of the texts' vectors per language, over the rows of one task. A
+    language with very many distinct trigrams gives several sums."""
+    counts: dict[str, Counter] = defaultdict(Counter)
+    waiting: dict[str, list[np.ndarray]] = defaultdict(list)
+    held = 0
+
+    def count_waiting() -> None:
+        for lang, codes in waiting.items():
+            found, n = np.unique(np.concatenate(codes), return_counts=True)
+            counts[lang].update(dict(zip(found.tolist(), n.tolist())))
+        waiting.clear()
+
     for batch in batches:
-        pending = defaultdict(list)
         for text, lang in zip(batch.column("text"), batch.column("lang")):
-            pending[lang.as_py()].extend(trigrams(text.as_py()))
-        for lang, codes in pending.items():
-            add_counts(counts[lang], np.concatenate([np.empty(0, np.int64), *codes]))
+            for codes in trigrams(text.as_py()):
+                waiting[lang.as_py()].append(codes)
+                held += len(codes)
+                if held > PIECE:
+                    count_waiting()
+                    held = 0
+                    for full in [name for name, found in counts.items() if len(found) > PIECE]:
+                        yield profile_rows(full, counts.pop(full))
+    count_waiting()
     for lang, found in counts.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * DIMENSIONS), pa.array(np.arange(DIMENSIONS, dtype=np.int32)), pa.array(bundle(found))],
-            names=["lang", "place", "value"])
+        yield profile_rows(lang, found)
 
 
 def learn_profiles(labelled: DataFrame) -> Profiles:
@@ -116,53 +133,70 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     return Profiles([r.lang for r in found], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 
-def classify(texts: list[str], profiles: Profiles) -> tuple[list[str], list[float]]:
-    """The best language of each text and its cosine."""
-    codes, owners = [], []
+def add_trigrams(vectors: np.ndarray, keys: np.ndarray) -> None:
+    """Add trigrams to the vectors of their texts. A key is a trigram's code
+    followed by the number of its text in ``TEXTS_BITS`` bits."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    times = np.diff(first, append=len(keys))
+    codes, texts = keys[first] >> TEXTS_BITS, keys[first] & (1 << TEXTS_BITS) - 1
+    new = np.diff(codes, prepend=-1) > 0
+    column, distinct = np.cumsum(new) - 1, codes[new]
+    for at in range(0, len(distinct), STEP):
+        part = slice(*np.searchsorted(column, (at, at + STEP)))
+        counts = np.zeros((len(vectors), min(STEP, len(distinct) - at)), np.float32)
+        counts[texts[part], column[part] - at] = times[part]
+        vectors += counts @ trigram_vectors(distinct[at:at + STEP])
+
+
+def classify(texts: list[str], profiles: Profiles) -> pa.StructArray:
+    """The best language of each of up to 128 texts, its cosine and the
+    number of letters."""
+    vectors, letters = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), np.int64)
+    waiting, held = [np.empty(0, np.int64)], 0
     for i, text in enumerate(texts):
-        for part in trigrams(text):
-            codes.append(part)
-            owners.append(np.full(len(part), i))
-    distinct, place = np.unique(np.concatenate([np.empty(0, np.int64), *codes]), return_inverse=True)
-    owner = np.concatenate([np.empty(0, np.int64), *owners])
-    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
-    counts = np.bincount(owner * len(distinct) + place, minlength=len(texts) * len(distinct)).reshape(len(texts), -1)
-    for at in range(0, len(distinct), 8192):
-        vectors += counts[:, at:at + 8192].astype(np.float32) @ trigram_vectors(distinct[at:at + 8192])
-    known = np.bincount(owner, minlength=len(texts)) > 0
-    if not profiles.languages:
-        return [UNKNOWN] * len(texts), [0.0] * len(texts)
-    cosines = (vectors @ profiles.vectors.T) / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    best = cosines.argmax(axis=1)
-    scores = np.clip(cosines[np.arange(len(texts)), best], 0, 1)
-    return ([profiles.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
-            [float(s) if k else 0.0 for s, k in zip(scores, known)])
-
-
-def classifier(profiles: Profiles) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 128):
-                batch = whole.slice(at, 128)
-                langs, scores = classify([t or "" for t in batch.column("text").to_pylist()], profiles)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                    names=["row", "lang_pred", "score"])
-    return predict
+        for codes in trigrams(text):
+            waiting.append(codes << TEXTS_BITS | i)
+            letters[i] += len(codes)
+            held += len(codes)
+            if held > PIECE:
+                add_trigrams(vectors, np.concatenate(waiting))
+                waiting, held = waiting[:1], 0
+    add_trigrams(vectors, np.concatenate(waiting))
+    names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if profiles.languages:
+        cosines = (vectors @ profiles.vectors.T) / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        known = letters > 0
+        names[known] = np.array(profiles.languages, object)[cosines.argmax(axis=1)[known]]
+        scores[known] = np.clip(cosines.max(axis=1)[known], 0, 1)
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(letters)],
+                                      names=["lang_pred", "score", "letters"])
+
+
+def language_of(text: Column, profiles: Profiles) -> Column:
+    """Language, cosine and number of letters of a text. Only the texts go
+    through Python; the rows they belong to stay in Spark."""
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = [classify([t.as_py() or "" for t in batch[at:at + (1 << TEXTS_BITS)]], profiles)
+                     for at in range(0, len(batch), 1 << TEXTS_BITS)]
+            yield pa.concat_arrays(parts or [classify([], profiles)])
+    # Marked as not deterministic so that Spark runs it once per text, whatever reads the result.
+    return F.arrow_udf(predict, "lang_pred string, score double, letters long").asNondeterministic()(text)
 
 
 def predict_language(documents: DataFrame, profiles: Profiles, keep: list[str]) -> DataFrame:
-    """One row per document: ``row`` with the columns of ``keep``, ``lang_pred``
-    and ``score``, the cosine with that language's profile, from 0 to 1.
+    """One row per document: ``row`` with the columns of ``keep``, ``lang_pred``,
+    ``score``, the cosine with that language's profile, from 0 to 1, and the
+    number of ``letters``.
 
     Null texts and texts without a letter get ``und`` and 0, and so does every
     text if there are no profiles. Of equal cosines the first language in
     alphabetical order wins. Only ``text`` is looked at. Repeated rows and
     empty tables need no special care.
     """
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "text")
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(classifier(profiles), schema)
+    row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    return documents.select(row, language_of(F.col("text"), profiles).alias("found")).select("row", "found.*")
 
 
 def held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
@@ -171,15 +205,18 @@ def held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
 
 
 def drop_unidentified(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents``, all columns, that resemble a language: they
-    hold letters and have a positive cosine with a profile learned from the
-    labelled rows. Very short texts score low whatever their language, so no
-    higher score is asked for. Without labels only texts without letters go."""
+    """The rows of ``documents``, all columns, that are in a known language.
+
+    Profiles are learned from the labelled rows. A text goes if it has no
+    letter, or at least ``TELLING_LETTERS`` of them and no profile that it
+    resembles more than noise would. Shorter texts stay, since they score low
+    in any language. Without labels only texts without letters go."""
     profiles = learn_profiles(documents)
     if not profiles.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     found = predict_language(documents, profiles, documents.columns)
-    return found.where("score > 0").select("row.*")
+    short = (F.col("letters") > 0) & (F.col("letters") < TELLING_LETTERS)
+    return found.where(short | (F.col("score") > NOISE_DEVIATIONS / DIMENSIONS ** 0.5)).select("row.*")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

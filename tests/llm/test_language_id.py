@@ -47,3 +47,30 @@ def test_no_labels_and_no_rows(spark, small):
     assert lid.learn_profiles(unlabelled).languages == []
     assert lid.drop_unidentified(unlabelled).where("doc_id IN (3, 4, 5)").count() == 0
     assert lid.drop_unidentified(small.limit(0)).count() == 0
+
+
+def test_unlearned_languages_go_and_short_texts_stay(spark, data_root):
+    """Random letters of a script without a profile resemble no language."""
+    known = read_table(spark, f"{data_root}/sf0.001", "documents").select("doc_id", "text", "lang")
+    draw = np.random.default_rng(5)
+    greek = lambda n: "".join(draw.choice(list("αβγδεζηθικλμνξοπρστυφχψω "), n))
+    foreign = [(-1 - i, greek(60 + 20 * i), None) for i in range(200)]
+    short = [(10_000, "Yes.", None), (10_001, "No", None)]
+    kept = lid.drop_unidentified(known.unionByName(spark.createDataFrame(foreign + short, known.schema)))
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert len([i for i in ids if i < 0]) <= 2
+    assert {10_000, 10_001} <= ids
+    letters = known.where(F.col("text").rlike(r"\p{L}"))
+    assert ids >= {r.doc_id for r in letters.select("doc_id").collect()}
+
+
+def test_vectors_of_texts_in_pieces_equal_plain_sums(monkeypatch):
+    texts = ["Ab cdé fgh " * 9, "", "12", "ab", "xyz ab cd " * 30]
+    want = [sum((lid.trigram_vectors(c).sum(axis=0) for c in lid.trigrams(t)), np.zeros(lid.DIMENSIONS)) for t in texts]
+    profiles = lid.Profiles(["a"], np.ones((1, lid.DIMENSIONS), np.float32) / lid.DIMENSIONS ** 0.5)
+    cosines = [max(0.0, v.sum() / lid.DIMENSIONS ** 0.5 / max(np.linalg.norm(v), 1e-9)) for v in want]
+    monkeypatch.setattr(lid, "PIECE", 50)
+    monkeypatch.setattr(lid, "STEP", 3)
+    got = lid.classify(texts, profiles).to_pylist()
+    assert [r["score"] for r in got] == pytest.approx(cosines, abs=1e-5)
+    assert [r["lang_pred"] for r in got] == ["a", "und", "und", "a", "a"]
