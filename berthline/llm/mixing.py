@@ -26,6 +26,8 @@ from berthline.sources.tables import read_table
 
 TREE = ("domain", "lang", "source")
 SLICE_BITS = 12
+#: Target shares of the domains in a training mixture.
+DOMAIN_WEIGHTS = {"prose": 0.9, "table": 0.1}
 
 
 def text_domain(text: Column) -> Column:
@@ -38,6 +40,18 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def balanced_targets(documents: DataFrame, domains: dict[str, float] = DOMAIN_WEIGHTS) -> DataFrame:
+    """Targets that give each domain its weight and, within a domain, every
+    language of ``documents`` the same share. Rows without a language count as
+    one more language."""
+    named = F.explode(F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*map(F.lit, domains.values()))))
+    languages = documents.select(F.col("lang").cast("string").alias("lang")).distinct()
+    return (documents.sparkSession.range(1).select(named.alias("domain", "weight"))
+            .select(F.array("domain").alias("node"), "weight")
+            .unionByName(languages.select("lang", named.alias("domain", "weight"))
+                         .select(F.array("domain", "lang").alias("node"), F.lit(1.0).alias("weight"))))
+
+
 def share_budget(nodes: DataFrame) -> DataFrame:
     """Share ``parent_budget`` among the nodes of each ``parent`` in proportion
     to ``weight``, none above its ``capacity``; adds ``budget``.
@@ -143,7 +157,9 @@ def mix_documents(documents: DataFrame, budget_ratio: float = 1.0, max_epochs: i
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ids of the documents in the mixture, with leaf, tokens and copies."""
-    mixed = mix_documents(read_table(spark, base_dir, "documents"))
+    """Ids of the documents in a mixture that meets :func:`balanced_targets`,
+    with leaf, tokens and copies."""
+    documents = read_table(spark, base_dir, "documents")
+    mixed = mix_documents(documents, targets=balanced_targets(documents))
     return mixed.select("doc_id", text_domain(F.col("text")).alias("domain"), "lang", "source",
                         count_tokens(F.col("text")).alias("tokens"), "copies")

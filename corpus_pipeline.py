@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from berthline.llm.decontamination import drop_contaminated
 from berthline.llm.exact_dedup import drop_exact_copies
 from berthline.llm.language_id import drop_unidentified
-from berthline.llm.mixing import mix_documents
+from berthline.llm.mixing import balanced_targets, mix_documents
 from berthline.llm.near_dedup import drop_near_copies
 from berthline.llm.storage import stored
 from berthline.sources.tables import read_table
@@ -39,8 +39,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Choose the documents of the mixture and how often each is read."""
-    return mix_documents(docs)
+    """Choose the documents of a mixture with even languages and how often each is read."""
+    return mix_documents(docs, targets=balanced_targets(docs))
 
 
 STAGES = [

@@ -1,8 +1,10 @@
+import re
 from collections import defaultdict
 
 import pytest
 
-from berthline.llm.mixing import leaf_budgets, mix_documents
+from berthline.llm.mixing import DOMAIN_WEIGHTS, leaf_budgets, mix_documents, source_mixture
+from berthline.sources.tables import read_table
 
 
 def fill(children, budget):
@@ -64,3 +66,31 @@ def test_odd_rows_and_empty_table(spark):
     out = mix_documents(spark.createDataFrame(rows, schema)).collect()
     assert {r.doc_id for r in out} >= {None, 3} and all(isinstance(r.copies, int) for r in out)
     assert mix_documents(spark.createDataFrame([], schema)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_leaf_of_the_corpus_meets_its_target(spark, data_root, folder):
+    """Budgets flow down the tree as in plain Python; a leaf may miss its own by one document."""
+    leaves, longest = defaultdict(int), defaultdict(int)
+    for r in read_table(spark, f"{data_root}/{folder}", "documents").select("text", "lang", "source").collect():
+        node = ("table" if " | " in (r.text or "") else "prose", r.lang, r.source)
+        tokens = len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
+        leaves[node] += tokens
+        longest[node] = max(longest[node], tokens)
+
+    def budgets(path, budget):
+        if len(path) == 3:
+            return {path: budget}
+        sizes = defaultdict(int)
+        for node, tokens in leaves.items():
+            if node[:len(path)] == path and tokens:
+                sizes[node[:len(path) + 1]] += tokens
+        weight = lambda node: (DOMAIN_WEIGHTS[node[0]], 1.0, (sizes[node] / sum(sizes.values())) ** 0.7)[len(path)]
+        shares = fill({node: (weight(node), 4 * size) for node, size in sizes.items()}, budget)
+        return {leaf: b for node, share in shares.items() for leaf, b in budgets(node, share).items()}
+
+    used = defaultdict(int)
+    for r in source_mixture(spark, f"{data_root}/{folder}").collect():
+        used[r.domain, r.lang, r.source] += r.tokens * r.copies
+    want = budgets((), sum(leaves.values()))
+    assert all(b - longest[leaf] - 2 <= used[leaf] <= b + 2 for leaf, b in want.items())
