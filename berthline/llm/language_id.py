@@ -34,8 +34,9 @@ TEXTS_BITS, STEP = 7, 2048
 #: A cosine with a profile of another language is noise around 0 with a standard
 #: deviation of 1 / sqrt(DIMENSIONS). Texts below so many deviations resemble none.
 NOISE_DEVIATIONS = 3.5
-#: Shorter texts hold too few trigrams to tell a language from noise.
-TELLING_LETTERS = 40
+#: Fewer distinct trigrams, as in very short texts and in one word repeated
+#: over and over, are too few to tell a language from noise.
+TELLING_TRIGRAMS = 40
 #: Profiles are sent to every task, so their number has a bound.
 MAX_LANGUAGES = 2000
 UNKNOWN = "und"
@@ -133,9 +134,10 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
     return Profiles([r.lang for r in found], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
 
 
-def add_trigrams(vectors: np.ndarray, keys: np.ndarray) -> None:
-    """Add trigrams to the vectors of their texts. A key is a trigram's code
-    followed by the number of its text in ``TEXTS_BITS`` bits."""
+def add_trigrams(vectors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Add trigrams to the vectors of their texts and return how many distinct
+    ones each text has. A key is a trigram's code followed by the number of its
+    text in ``TEXTS_BITS`` bits."""
     keys = np.sort(keys)
     first = np.flatnonzero(np.diff(keys, prepend=-1))
     times = np.diff(first, append=len(keys))
@@ -147,34 +149,34 @@ def add_trigrams(vectors: np.ndarray, keys: np.ndarray) -> None:
         counts = np.zeros((len(vectors), min(STEP, len(distinct) - at)), np.float32)
         counts[texts[part], column[part] - at] = times[part]
         vectors += counts @ trigram_vectors(distinct[at:at + STEP])
+    return np.bincount(texts, minlength=len(vectors))
 
 
 def classify(texts: list[str], profiles: Profiles) -> pa.StructArray:
     """The best language of each of up to 128 texts, its cosine and the
-    number of letters."""
-    vectors, letters = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), np.int64)
+    number of distinct trigrams, counted anew in each piece of a long text."""
+    vectors, distinct = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), np.int64)
     waiting, held = [np.empty(0, np.int64)], 0
     for i, text in enumerate(texts):
         for codes in trigrams(text):
             waiting.append(codes << TEXTS_BITS | i)
-            letters[i] += len(codes)
             held += len(codes)
             if held > PIECE:
-                add_trigrams(vectors, np.concatenate(waiting))
+                distinct += add_trigrams(vectors, np.concatenate(waiting))
                 waiting, held = waiting[:1], 0
-    add_trigrams(vectors, np.concatenate(waiting))
+    distinct += add_trigrams(vectors, np.concatenate(waiting))
     names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
     if profiles.languages:
         cosines = (vectors @ profiles.vectors.T) / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        known = letters > 0
+        known = distinct > 0
         names[known] = np.array(profiles.languages, object)[cosines.argmax(axis=1)[known]]
         scores[known] = np.clip(cosines.max(axis=1)[known], 0, 1)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(letters)],
-                                      names=["lang_pred", "score", "letters"])
+    return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(distinct)],
+                                      names=["lang_pred", "score", "trigrams"])
 
 
 def language_of(text: Column, profiles: Profiles) -> Column:
-    """Language, cosine and number of letters of a text. Only the texts go
+    """Language, cosine and number of distinct trigrams of a text. Only the texts go
     through Python; the rows they belong to stay in Spark."""
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -182,13 +184,13 @@ def language_of(text: Column, profiles: Profiles) -> Column:
                      for at in range(0, len(batch), 1 << TEXTS_BITS)]
             yield pa.concat_arrays(parts or [classify([], profiles)])
     # Marked as not deterministic so that Spark runs it once per text, whatever reads the result.
-    return F.arrow_udf(predict, "lang_pred string, score double, letters long").asNondeterministic()(text)
+    return F.arrow_udf(predict, "lang_pred string, score double, trigrams long").asNondeterministic()(text)
 
 
 def predict_language(documents: DataFrame, profiles: Profiles, keep: list[str]) -> DataFrame:
     """One row per document: ``row`` with the columns of ``keep``, ``lang_pred``,
     ``score``, the cosine with that language's profile, from 0 to 1, and the
-    number of ``letters``.
+    number of distinct ``trigrams``.
 
     Null texts and texts without a letter get ``und`` and 0, and so does every
     text if there are no profiles. Of equal cosines the first language in
@@ -208,14 +210,14 @@ def drop_unidentified(documents: DataFrame) -> DataFrame:
     """The rows of ``documents``, all columns, that are in a known language.
 
     Profiles are learned from the labelled rows. A text goes if it has no
-    letter, or at least ``TELLING_LETTERS`` of them and no profile that it
-    resembles more than noise would. Shorter texts stay, since they score low
-    in any language. Without labels only texts without letters go."""
+    letter, or at least ``TELLING_TRIGRAMS`` distinct trigrams and no profile
+    that it resembles more than noise would. Texts with fewer stay, since they
+    score low in any language. Without labels only texts without letters go."""
     profiles = learn_profiles(documents)
     if not profiles.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     found = predict_language(documents, profiles, documents.columns)
-    short = (F.col("letters") > 0) & (F.col("letters") < TELLING_LETTERS)
+    short = (F.col("trigrams") > 0) & (F.col("trigrams") < TELLING_TRIGRAMS)
     return found.where(short | (F.col("score") > NOISE_DEVIATIONS / DIMENSIONS ** 0.5)).select("row.*")
 
 

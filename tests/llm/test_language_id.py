@@ -55,11 +55,11 @@ def test_unlearned_languages_go_and_short_texts_stay(spark, data_root):
     draw = np.random.default_rng(5)
     greek = lambda n: "".join(draw.choice(list("αβγδεζηθικλμνξοπρστυφχψω "), n))
     foreign = [(-1 - i, greek(60 + 20 * i), None) for i in range(200)]
-    short = [(10_000, "Yes.", None), (10_001, "No", None)]
+    short = [(10_000, "Yes.", None), (10_001, "No", None), (10_002, "rruera " * 30, None)]
     kept = lid.drop_unidentified(known.unionByName(spark.createDataFrame(foreign + short, known.schema)))
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert len([i for i in ids if i < 0]) <= 2
-    assert {10_000, 10_001} <= ids
+    assert {10_000, 10_001, 10_002} <= ids
     letters = known.where(F.col("text").rlike(r"\p{L}"))
     assert ids >= {r.doc_id for r in letters.select("doc_id").collect()}
 
