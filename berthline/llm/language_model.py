@@ -1,16 +1,19 @@
 """Scoring texts with a weighted backoff automaton.
 
-The model is an n-gram model over lower-cased words. The states of the
-automaton are word sequences; an arc reads one word, adds its discounted
-log-probability and leads to the longest state that ends there. A state without
-an arc for the next word has a failure arc to the state without its first word,
-at the price of its backoff weight.
-
-Every sequence seen at least ``LEAST`` times is in the automaton, whatever the
-size of the corpus, so the automaton is never in one place. Texts are dealt
-into blocks. Each block asks for the counts and weights of its own sequences,
-which are kept by ranges of their hashes, and reads its texts with the answers.
-Sequences are told apart by 64-bit hashes.
+The model is an n-gram model over lower-cased words, smoothed towards shorter
+histories: p(w | h) = (c(hw) + PRIOR p(w | h')) / (c(h) + PRIOR), where c counts
+training texts and h' is h without its first word. The states of the automaton
+are the word sequences seen in training. An arc reads one word and leads to the
+longest state that ends there. A state without an arc for the next word has a
+failure arc to the state without its first word, at the price PRIOR / (c(h) + PRIOR).
+
+Every sequence of the training texts is in the automaton, so it grows with the
+corpus and is never in one place. Texts are dealt into blocks, in which words are
+numbers. Each block asks for the counts of its own sequences, which are added up
+by ranges of their hashes, and reads its texts with the answers. A sequence is
+known by its range and 47 more bits of its hash. As there are as many ranges as
+blocks, two sequences of a range are hardly ever mistaken for each other,
+however large the corpus.
 """
 
 from __future__ import annotations
@@ -20,17 +23,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthline.llm.near_dedup import STEP, WordHashes, mixed
+from berthline.llm.near_dedup import STEP, mixed
 from berthline.llm.storage import stored
 from berthline.sources.tables import read_table
 
 ORDER = 3
-#: Sequences of two and more words count from so many occurrences.
-LEAST = 2
-DISCOUNT = 0.5
+#: How many observations the shorter history's opinion is worth.
+PRIOR = 4.0
 #: Bytes of text after which a block ends.
 BLOCK_BYTES = 6_000_000
 #: The token after the last word of a text; no word is empty.
@@ -44,212 +48,185 @@ def tokens(text: bytes) -> list[bytes]:
     return found
 
 
-def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the number of its block to every text."""
-    block, held = uuid.uuid4().int >> 65, 0
-    for batch in batches:
-        blocks = []
-        for text in batch.column("text"):
-            if held > BLOCK_BYTES:
-                block, held = uuid.uuid4().int >> 65, 0
-            held += len(text.as_buffer())
-            blocks.append(block)
-        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), *batch.columns], names=["block", *batch.schema.names])
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers compressed byte by byte: first all lowest bytes, then all
+    second ones. High bytes of small or sorted numbers take almost no space."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def hashed_words(texts: list, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the tokens of all texts in a row, and each text's number of tokens."""
-    found = [np.fromiter(map(hashes.__getitem__, t), np.uint64, len(t)) for t in (tokens(t.as_py()) for t in texts)]
-    return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def sequences(words: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For 1 to ``ORDER`` words: the hash of the sequence that ends at each
-    token, and whether the text has begun early enough for it."""
-    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    found = [(words, place >= 0)]
-    for m in range(1, ORDER):
-        longer = np.zeros(len(words), np.uint64)
-        longer[1:] = mixed(found[-1][0][:-1] * STEP + words[1:])
-        found.append((longer, place >= m))
-    return found
-
+class Numbers(dict):
+    """Words numbered in order of appearance."""
 
-def ask(n_ranges: int) -> Callable:
-    """A function for ``mapInArrow`` that lists the distinct sequences of each
-    block by range of their hashes: hash, that of the sequence without its last
-    and without its first word (0 for single words), occurrences in training."""
-    def listed(block: int, texts: list, training: list, hashes: WordHashes) -> pa.RecordBatch:
-        words, sizes = hashed_words(texts, hashes)
-        counted = np.repeat(np.array(training, bool), sizes)
-        levels, parts = sequences(words, sizes), []
-        for m, (codes, whole) in enumerate(levels):
-            at = np.flatnonzero(whole)
-            codes, first, which = np.unique(codes[at], return_index=True, return_inverse=True)
-            none = np.zeros(len(codes), np.uint64)
-            parts.append((codes, levels[m - 1][0][at[first] - 1] if m else none, levels[m - 1][0][at[first]] if m else none,
-                          np.bincount(which, counted[at], len(codes)).astype(np.int32)))
-        columns = [np.concatenate(c) for c in zip(*parts)]
-        order = np.argsort(columns[0])
-        columns = [c[order] for c in columns]
-        ranges = ((columns[0] >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
-        present, starts = np.unique(ranges, return_index=True)
-        ends = [*starts[1:], len(ranges)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(present.astype(np.int64)), pa.array([block] * len(present), pa.int64()),
-             *(pa.array([c[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for c in columns)],
-            names=["part", "block", "codes", "before", "after", "n"])
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, block, texts, training = WordHashes(), None, [], []
-        for batch in batches:
-            for number, text, counts in zip(batch.column("block").to_pylist(), batch.column("text"),
-                                            batch.column("training").to_pylist()):
-                if number != block and texts:
-                    yield listed(block, texts, training, hashes)
-                    texts, training = [], []
-                block = number
-                texts.append(text)
-                training.append(bool(counts))
-        if texts:
-            yield listed(block, texts, training, hashes)
-    return run
 
+BLOCK = "block long, n_training long, sizes binary, training binary, vocabulary binary, tokens binary"
 
-def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
+def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of texts: their ids, numbers of tokens and whether they
+    are for training, the hashes of the block's words, and all tokens as numbers
+    of these words."""
+    ids, training, found, words, held = [], [], [], Numbers(), 0
+
+    def block() -> pa.RecordBatch:
+        sizes = np.array([len(t) for t in found])
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
+        columns = [pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([int(sizes[training].sum())], pa.int64()),
+                   *(pa.array([data], pa.binary()) for data in (packed(sizes), packed(np.array(training)), hashes.tobytes(),
+                                                                packed(np.concatenate(found)))),
+                   pa.array([ids], pa.list_(kind))]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "n_training", "sizes", "training", "vocabulary", "tokens", "ids"])
 
-ANSWER = "part long, block long, codes binary, before binary, after binary, n binary"
+    for batch in batches:
+        kind = batch.schema.field("doc_id").type
+        for doc_id, text, counts in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
+                                        batch.column("training").to_pylist()):
+            if held > BLOCK_BYTES:
+                yield block()
+                ids, training, found, words, held = [], [], [], Numbers(), 0
+            text = tokens(text.as_py())
+            found.append(np.fromiter(map(words.__getitem__, text), np.uint32, len(text)))
+            held += sum(map(len, text)) + len(text)
+            ids.append(doc_id)
+            training.append(bool(counts))
+    if ids:
+        yield block()
+
+
+def sequences(sizes: np.ndarray, vocabulary: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``ORDER`` words: the hashes of a block's distinct sequences, and
+    which of them ends at each token; -1 where the text has only just begun."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [(vocabulary, words)]
+    for m in range(1, ORDER):
+        (hashes, which), at = found[-1], np.flatnonzero(place >= m)
+        pairs, inverse = np.unique(which[at - 1] * len(vocabulary) + words[at], return_inverse=True)
+        start, last = np.divmod(pairs, len(vocabulary))
+        longer = np.full(len(words), -1)
+        longer[at] = inverse
+        found.append((mixed(hashes[start] * STEP + vocabulary[last]), longer))
+    return found
 
 
-def count_sequences(least: int) -> Callable:
-    """A function that adds up the counts of one range of hashes. It returns
-    the model's sequences in a row without a block, then for every block those
-    that it asked for."""
-    def count(lists: pa.Table) -> pa.Table:
-        codes, before, after = (joined(lists[c], np.uint64) for c in ("codes", "before", "after"))
-        known, first, which = np.unique(codes, return_index=True, return_inverse=True)
-        total = np.bincount(which, joined(lists["n"], np.int32), len(known)).astype(np.int64)
-        keep = total >= np.where(before[first] == 0, 1, least)
-        part = lists["part"][0].as_py()
-        rows = [(part, None, known[keep].tobytes(), before[first][keep].tobytes(), after[first][keep].tobytes(),
-                 total[keep].tobytes())]
-        end = 0
-        for block, size in zip(lists["block"].to_pylist(), (len(c.as_buffer()) // 8 for c in lists["codes"].combine_chunks())):
-            asked, end = which[end:end + size], end + size
-            asked = asked[keep[asked]]
-            rows.append((part, block, known[asked].tobytes(), None, None, total[asked].tobytes()))
-        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["part", "block", "codes", "before", "after", "n"])
-    return count
+def opened(row: dict) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The texts' numbers of tokens and the sequences of a block, and the order
+    of all these sequences, short ones first, by their hashes."""
+    sizes = unpacked(row["sizes"]).astype(np.int64)
+    levels = sequences(sizes, np.frombuffer(row["vocabulary"], np.uint64), unpacked(row["tokens"]).astype(np.int64))
+    return sizes, levels, np.argsort(np.concatenate([hashes for hashes, _ in levels]))
 
 
-def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per sequence of the model."""
-    names = ["codes", "before", "after", "n"]
-    for batch in batches:
-        for row in range(batch.num_rows):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(batch.column(c)[row].as_py(), np.int64)) for c in names],
-                                             names=["code", "before", "after", "n"])
+def ask(n_ranges: int) -> Callable:
+    """A function for ``mapInArrow`` that lists the distinct sequences of each
+    block with their occurrences in training, one row per range of hashes. The
+    lowest bit of a code marks single words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sizes, levels, order = opened(row)
+            counted = np.repeat(unpacked(row["training"]) > 0, sizes)
+            n = np.concatenate([np.bincount(which[counted & (which >= 0)], minlength=len(hashes)) for hashes, which in levels])
+            hashes = np.concatenate([hashes for hashes, _ in levels])[order]
+            ranges = ((hashes >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+            within = hashes * np.uint64(n_ranges)  # the place in the range, as a fraction of 2 ** 64
+            codes = (within >> np.uint64(17) << np.uint64(1)) | (order < len(levels[0][0])).astype(np.uint64)
+            present, starts = np.unique(ranges, return_index=True)
+            pieces = list(zip(starts, [*starts[1:], len(ranges)]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present.astype(np.int64)), pa.array([row["block"]] * len(present), pa.int64()),
+                 pa.array([packed(codes[i:j]) for i, j in pieces], pa.binary()),
+                 pa.array([packed(n[order[i:j]]) for i, j in pieces], pa.binary())], names=["part", "block", "codes", "n"])
+    return run
 
 
-def backoff_weights(model: DataFrame, total: int) -> DataFrame:
-    """``code`` and ``weight`` of all states with arcs: what their arcs leave
-    over, divided by what the same words leave over in the shorter state.
-    ``total`` is the denominator of single words' probabilities."""
-    shorter = model.select(F.col("code").alias("after"), F.col("n").alias("shorter"))
-    longer = model.where("before != 0").join(shorter, "after")
-    arcs = longer.groupBy("before").agg(F.count("*").alias("arcs"), F.sum("n").alias("taken"), F.sum("shorter").alias("below"))
-    states = (model.where("before = 0").select("code", "n", F.lit(None).cast("long").alias("shorter"))
-              .unionByName(longer.select("code", "n", "shorter")))
-    left = 1 - (F.col("taken") - DISCOUNT * F.col("arcs")) / F.col("n")
-    below = F.when(F.isnull("shorter"), (F.col("below") + F.col("arcs")) / F.lit(float(total))).otherwise(
-        (F.col("below") - DISCOUNT * F.col("arcs")) / F.col("shorter"))
-    return states.join(arcs.withColumnRenamed("before", "code"), "code").select("code", F.log10(left / (1 - below)).alias("weight"))
-
-
-def find(known: np.ndarray, values: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The values of ``codes`` in the sorted array ``known``, 0 where missing."""
-    if not len(known):
-        return np.zeros(len(codes), values.dtype)
-    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-    return np.where(known[place] == codes, values[place], 0)
-
-
-def add_weights(answers: pa.Table, weights: pa.Table) -> pa.Table:
-    """The answers of one range of hashes with the weights of their states."""
-    codes, values = weights["code"].to_numpy().view(np.uint64), weights["weight"].to_numpy()
-    order = np.argsort(codes)
-    codes, values = codes[order], values[order]
-    found = [find(codes, values, np.frombuffer(c.as_py(), np.uint64)).tobytes() for c in answers["codes"]]
-    return pa.table([answers["block"], answers["codes"], answers["n"], pa.array(found, pa.binary())],
-                    names=["block", "codes", "n", "weights"])
+def add_counts(lists: pa.Table) -> pa.Table:
+    """Add up the counts of one range of hashes and answer each block in the
+    order of its list. ``n_words`` of the first row has the range's number of
+    different words in training."""
+    codes = [unpacked(c.as_py()) for c in lists["codes"]]
+    known, which = np.unique(np.concatenate(codes), return_inverse=True)
+    total = np.bincount(which, np.concatenate([unpacked(n.as_py()) for n in lists["n"]])).astype(np.int64)
+    n_words = [int(np.count_nonzero((known & np.uint64(1) > 0) & (total > 0))), *[0] * (len(codes) - 1)]
+    answers = np.split(total[which], np.cumsum([len(c) for c in codes])[:-1])
+    return pa.table([lists["part"], lists["block"], pa.array(n_words, pa.int64()), pa.array(map(packed, answers), pa.binary())],
+                    names=["part", "block", "n_words", "n"])
+
+
+def traverse(sizes: np.ndarray, prices: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Read all texts of a block from left to right, side by side, and add up
+    what their steps cost. A text's state is the number of words it remembers.
+    ``prices[s, i]`` is the log-probability of token i from a state of s words,
+    failure arcs included; ``known[i]`` is the longest state that ends there."""
+    longest_first = np.argsort(-sizes, kind="stable")
+    at = (np.cumsum(sizes) - sizes)[longest_first]
+    reading = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), "right")
+    state, score = np.zeros(len(sizes), np.int64), np.zeros(len(sizes))
+    for n in reading.tolist():
+        here, now = at[:n], state[:n]
+        score[:n] += prices[now, here]
+        np.minimum(now + 1, known[here], out=now)
+        here += 1
+    result = np.empty(len(sizes))
+    result[longest_first] = score
+    return result
 
 
 def scorer(total: int) -> Callable:
-    """A function that reads the texts of a block. The state after a token is
-    the longest sequence of the model that ends there, so all steps of the
-    traversal are taken at once."""
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known, counts = joined(answers["codes"], np.uint64), joined(answers["n"], np.int64)
-        weights, order = joined(answers["weights"], np.float64), np.argsort(known)
-        known, counts, weights = known[order], counts[order], weights[order]
-        words, sizes = hashed_words(texts["text"], WordHashes())
-        steps = single = context = None
-        for codes, whole in sequences(words, sizes):
-            n = np.where(whole, find(known, counts, codes), 0)
-            if steps is None:
-                seen, steps = n > 0, np.log10((n + 1) / total)
-                single = steps
-            else:
-                arc = np.log10(np.where(n > 0, n - DISCOUNT, 1) / np.where(n > 0, context, 1))
-                steps = np.where(n > 0, arc, price + steps)
-            context, price = np.roll(n, 1), np.roll(np.where(whole, find(known, weights, codes), 0), 1)
-            price[np.cumsum(sizes) - sizes] = 0  # a text begins in the empty state
-        sums = lambda x: np.add.reduceat(x, np.cumsum(sizes) - sizes)
-        return pa.table([texts["doc_id"], texts["digest"], pa.array(sizes), pa.array(sums(seen.astype(np.int64))),
-                         pa.array(sums(single)), pa.array(sums(steps))],
-                        names=["doc_id", "digest", "n_tokens", "n_known", "base_score", "score"])
+    """A function that scores the texts of a block with the answers to it.
+    ``total`` is the denominator of single words' probabilities."""
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.drop_columns("ids").to_pylist()[0]
+        sizes, levels, order = opened(row)
+        counts = np.empty(len(order), np.int64)
+        counts[order] = np.concatenate([unpacked(n.as_py()) for n in answers.sort_by("part")["n"]])
+        counts = np.split(counts, np.cumsum([len(hashes) for hashes, _ in levels])[:-1])
+        counts = [np.append(n, 0)[which] for n, (_, which) in zip(counts, levels)]
+        p, known = [(counts[0] + 1) / total], np.where(counts[0] > 0, 1, 0)
+        for m in range(1, ORDER):
+            p.append((counts[m] + PRIOR * p[-1]) / (np.roll(counts[m - 1], 1) + PRIOR))
+            if m < ORDER - 1:
+                known[counts[m] > 0] = m + 1
+        prices, starts = np.log10(p), np.cumsum(sizes) - sizes
+        return pa.table([block["ids"].combine_chunks().flatten(), pa.array(sizes),
+                         pa.array(np.add.reduceat((counts[0] > 0).astype(np.int64), starts)),
+                         pa.array(np.add.reduceat(prices[0], starts)), pa.array(traverse(sizes, prices, known))],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return score
 
 
-def score_texts(documents: DataFrame, training: Column, least: int = LEAST) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """Log10 probability of every text under a model of the rows for which
     ``training`` holds.
 
     ``base_score`` sums log10((c + 1) / (N + V + 1)) over the tokens, with a
     token's count c, all N and the V distinct training tokens; ``score`` is
     the automaton's, which backs off to the same probabilities. ``n_known``
-    counts tokens seen in training, ``train_tokens`` is N. Longer sequences
-    are in the model from ``least`` occurrences.
+    counts tokens seen in training, ``train_tokens`` is N.
 
-    Null texts count as empty and have one token, the end. Rows that repeat
-    both id and text come back once. Other columns are ignored. Without
-    training rows every token has probability 1; an empty table gives an
-    empty result.
+    Null texts count as empty and have one token, the end. Repeated rows are
+    documents of their own. Other columns are ignored. Without training rows
+    every token has probability 1; an empty table gives an empty result.
     """
-    rows = documents.select("doc_id", F.xxhash64("text").alias("digest"),
-                            F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), training.alias("training"))
+    rows = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
+                            training.alias("training"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    texts = stored(rows.mapInArrow(deal_blocks, f"block long, doc_id {kind}, digest long, text binary, training boolean"),
-                   "text-blocks")
-    n_ranges = max(1, texts.agg(F.count_distinct("block")).first()[0])
-    answers = stored(texts.select("block", "text", "training").mapInArrow(ask(n_ranges), ANSWER)
-                     .groupBy("part").applyInArrow(count_sequences(least), ANSWER), "sequence-counts")
-    model = answers.where("block is null").select("codes", "before", "after", "n").mapInArrow(
-        spread, "code long, before long, after long, n long")
-    n_tokens, n_distinct = model.where("before = 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = n_tokens + n_distinct + 1
-    part = F.shiftright(F.shiftrightunsigned("code", 32) * F.lit(n_ranges).cast("long"), 32)
-    weighted = (answers.where("block is not null").select("part", "block", "codes", "n").groupBy("part")
-                .cogroup(backoff_weights(model, total).withColumn("part", part).groupBy("part"))
-                .applyInArrow(add_weights, "block long, codes binary, n binary, weights binary"))
-    result = f"doc_id {kind}, digest long, n_tokens long, n_known long, base_score double, score double"
-    scores = (texts.select("block", "doc_id", "digest", "text").groupBy("block").cogroup(weighted.groupBy("block"))
-              .applyInArrow(scorer(total), result))
-    return scores.dropDuplicates(["doc_id", "digest"]).select(
-        "doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    blocks = stored(rows.mapInArrow(deal_blocks, f"{BLOCK}, ids array<{kind}>"), "text-blocks")
+    n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("n_training"), F.lit(0))).first()
+    lists = blocks.drop("ids").mapInArrow(ask(max(1, n_blocks)), "part long, block long, codes binary, n binary")
+    answers = stored(lists.groupBy("part").applyInArrow(add_counts, "part long, block long, n_words long, n binary"),
+                     "sequence-counts")
+    n_distinct = answers.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    scores = blocks.groupBy("block").cogroup(answers.select("part", "block", "n").groupBy("block")).applyInArrow(
+        scorer(n_tokens + n_distinct + 1),
+        f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def held_out(doc_id: Column, folds: int = 7, fold: int = 2) -> Column:

@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,58 +19,52 @@ def make_rows():
                    (203, "a b q q", 0), (203, "a b q q", 0), (204, "a b " * 50_000, 0)]
 
 
-def plain_model(texts, least):
-    """Probability of a word after a history, by the definition of backoff."""
-    grams = [Counter() for _ in range(4)]
-    for t in texts:
-        for m in (1, 2, 3):
-            grams[m].update(tuple(t[i:i + m]) for i in range(len(t) - m + 1))
-    total = sum(grams[1].values()) + len(grams[1]) + 1
-    often = {g: n for m in (1, 2, 3) for g, n in grams[m].items() if n >= least}
-    follow = {}
-    for g in often:
-        follow.setdefault(g[:-1], []).append(g[-1])
+def plain_model(texts):
+    """Probability of a word after a history, by the definition of the smoothing."""
+    grams = Counter(tuple(t[i:i + m]) for t in texts for m in (1, 2, 3) for i in range(len(t) - m + 1))
+    words = {g[0]: n for g, n in grams.items() if len(g) == 1}
+    total = sum(words.values()) + len(words) + 1
 
     def p(history, word):
         if not history:
-            return (grams[1][word,] + 1) / total
-        if (*history, word) in often:
-            return (often[*history, word] - lm.DISCOUNT) / often[history]
-        if history not in often or not follow.get(history):
-            return p(history[1:], word)
-        left = 1 - sum((often[*history, w] - lm.DISCOUNT) / often[history] for w in follow[history])
-        return left / (1 - sum(p(history[1:], w) for w in follow[history])) * p(history[1:], word)
-    return p, grams[1], total
-
-
-@pytest.mark.parametrize("least", [1, 2, 21])
-def test_scores_match_the_definition(spark, monkeypatch, least):
-    monkeypatch.setattr(lm, "BLOCK_BYTES", 500)
+            return (words.get(word, 0) + 1) / total
+        return (grams[*history, word] + lm.PRIOR * p(history[1:], word)) / (grams[history] + lm.PRIOR)
+    return p, words
+
+
+@pytest.mark.parametrize("block_bytes", [500, 6_000_000])
+def test_scores_match_the_definition(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm, "BLOCK_BYTES", block_bytes)
     rows = make_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
-    got = lm.score_texts(docs, F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True)), least).collect()
+    got = lm.score_texts(docs, F.coalesce(F.col("doc_id") % 4 != 1, F.lit(True))).collect()
     train = [lm.tokens((t or "").encode()) for i, t, _ in rows if i is None or i % 4 != 1]
     n = sum(map(len, train))
-    p, counts, total = plain_model(train, least)
-    want = {}
+    p, counts = plain_model(train)
+    want = []
     for doc_id, text, _ in rows:
         t = lm.tokens((text or "").encode())
-        if len(t) < 1000:
-            score = sum(math.log10(p(tuple(t[max(0, i - 2):i]), w)) for i, w in enumerate(t))
-            base = sum(math.log10((counts[w,] + 1) / total) for w in t)
-            want[doc_id, len(t), sum(counts[w,] > 0 for w in t), n] = (base, score)
-    found = {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens): (r.base_score, r.score) for r in got if r.doc_id != 204}
-    assert found.keys() == want.keys() and len(got) == len(want) + 1
-    for key, value in want.items():
-        assert found[key] == pytest.approx(value, rel=1e-9)
-    assert sum(p((b"a", b"b"), (w,)[0]) for (w,) in counts) + p((b"a", b"b"), b"never") == pytest.approx(1)
-
-
-def test_sequences_seen_twice_count_in_a_large_corpus(spark):
-    docs = spark.createDataFrame([(1, "w " * 700_000), (2, "seldom seen words"), (3, "seldom seen words")],
+        score = sum(math.log10(p(tuple(t[max(0, i - 2):i]), w)) for i, w in enumerate(t))
+        base = sum(math.log10(p((), w)) for w in t)
+        want.append((doc_id or -1, len(t), sum(w in counts for w in t), n, base, score))
+    found = [(-1 if r.doc_id is None else r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in got]
+    assert len(found) == len(want)
+    for a, b in zip(sorted(found), sorted(want)):
+        assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:], rel=1e-9)
+    for history in [(), (b"a",), (b"a", b"b"), (b"never", b"a")]:
+        assert sum(p(history, w) for w in counts) + p(history, b"never") == pytest.approx(1)
+
+
+def test_numbers_survive_packing():
+    for numbers in ([], [0], [2 ** 64 - 1, 0, 255, 256]):
+        assert lm.unpacked(lm.packed(np.array(numbers, np.uint64))).tolist() == numbers
+
+
+def test_sequences_seen_once_count_in_a_large_corpus(spark):
+    docs = spark.createDataFrame([(1, "w " * 700_000), (2, "seldom seen words"), (3, "words seen seldom")],
                                  "doc_id long, text string")
-    got = {r.doc_id: r for r in lm.score_texts(docs, F.lit(True)).collect()}
-    assert got[2].score == pytest.approx(math.log10(3 / got[2].train_tokens) + 3 * math.log10(1.5 / 2), abs=1e-4)
+    got = {r.doc_id: r for r in lm.score_texts(docs, F.col("doc_id") < 3).collect()}
+    assert got[2].score > got[3].score > got[3].base_score - 1 and got[2].score > got[2].base_score + 3
 
 
 def test_no_training_rows_and_no_rows(spark):
