@@ -33,8 +33,8 @@ from berthline.llm.storage import stored
 from berthline.sources.tables import read_table
 
 ORDER = 3
-#: How many observations the shorter history's opinion is worth.
-PRIOR = 4.0
+#: How many observations the shorter history's opinion is worth; best for texts kept from training.
+PRIOR = 128.0
 #: Bytes of text after which a block ends.
 BLOCK_BYTES = 6_000_000
 #: The token after the last word of a text; no word is empty.
