@@ -10,10 +10,10 @@ failure arc to the state without its first word, at the price PRIOR / (c(h) + PR
 Every sequence of the training texts is in the automaton, so it grows with the
 corpus and is never in one place. Texts are dealt into blocks, in which words are
 numbers. Each block asks for the counts of its own sequences, which are added up
-by ranges of their hashes, and reads its texts with the answers. A sequence is
-known by its range and 47 more bits of its hash. As there are as many ranges as
-blocks, two sequences of a range are hardly ever mistaken for each other,
-however large the corpus.
+by ranges of their hashes, and reads its texts with the answers. A word is known
+by its range and 48 more bits of its hash, a longer sequence by 40 more. As there
+are as many ranges as blocks, a range holds about a million sequences however
+large the corpus, and one in a million is mistaken for another.
 """
 
 from __future__ import annotations
@@ -118,45 +118,48 @@ def sequences(sizes: np.ndarray, vocabulary: np.ndarray, words: np.ndarray) -> l
 
 def opened(row: dict) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """The texts' numbers of tokens and the sequences of a block, and the order
-    of all these sequences, short ones first, by their hashes."""
+    in which it asks for them: single words by their hashes, then all others."""
     sizes = unpacked(row["sizes"]).astype(np.int64)
     levels = sequences(sizes, np.frombuffer(row["vocabulary"], np.uint64), unpacked(row["tokens"]).astype(np.int64))
-    return sizes, levels, np.argsort(np.concatenate([hashes for hashes, _ in levels]))
+    longer = np.concatenate([hashes for hashes, _ in levels[1:]])
+    return sizes, levels, np.concatenate([np.argsort(levels[0][0]), np.argsort(longer) + len(levels[0][0])])
 
 
 def ask(n_ranges: int) -> Callable:
     """A function for ``mapInArrow`` that lists the distinct sequences of each
-    block with their occurrences in training, one row per range of hashes. The
-    lowest bit of a code marks single words."""
+    block with their occurrences in training, one row per range of hashes.
+    Ranges from ``n_ranges`` on hold sequences of several words. Codes are
+    sorted and given by their distances."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             sizes, levels, order = opened(row)
             counted = np.repeat(unpacked(row["training"]) > 0, sizes)
             n = np.concatenate([np.bincount(which[counted & (which >= 0)], minlength=len(hashes)) for hashes, which in levels])
             hashes = np.concatenate([hashes for hashes, _ in levels])[order]
-            ranges = ((hashes >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)
+            longer = order >= len(levels[0][0])
+            ranges = (((hashes >> np.uint64(32)) * np.uint64(n_ranges)) >> np.uint64(32)) + longer * np.uint64(n_ranges)
             within = hashes * np.uint64(n_ranges)  # the place in the range, as a fraction of 2 ** 64
-            codes = (within >> np.uint64(17) << np.uint64(1)) | (order < len(levels[0][0])).astype(np.uint64)
+            codes = within >> np.where(longer, np.uint64(24), np.uint64(16))
             present, starts = np.unique(ranges, return_index=True)
             pieces = list(zip(starts, [*starts[1:], len(ranges)]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(present.astype(np.int64)), pa.array([row["block"]] * len(present), pa.int64()),
-                 pa.array([packed(codes[i:j]) for i, j in pieces], pa.binary()),
+                 pa.array([packed(np.diff(codes[i:j], prepend=np.uint64(0))) for i, j in pieces], pa.binary()),
                  pa.array([packed(n[order[i:j]]) for i, j in pieces], pa.binary())], names=["part", "block", "codes", "n"])
     return run
 
 
 def add_counts(lists: pa.Table) -> pa.Table:
     """Add up the counts of one range of hashes and answer each block in the
-    order of its list. ``n_words`` of the first row has the range's number of
-    different words in training."""
-    codes = [unpacked(c.as_py()) for c in lists["codes"]]
-    known, which = np.unique(np.concatenate(codes), return_inverse=True)
+    order of its list. ``n_known`` of the first row has the range's number of
+    different sequences in training."""
+    codes = [np.cumsum(unpacked(c.as_py()), dtype=np.uint64) for c in lists["codes"]]
+    _, which = np.unique(np.concatenate(codes), return_inverse=True)
     total = np.bincount(which, np.concatenate([unpacked(n.as_py()) for n in lists["n"]])).astype(np.int64)
-    n_words = [int(np.count_nonzero((known & np.uint64(1) > 0) & (total > 0))), *[0] * (len(codes) - 1)]
+    n_known = [int(np.count_nonzero(total)), *[0] * (len(codes) - 1)]
     answers = np.split(total[which], np.cumsum([len(c) for c in codes])[:-1])
-    return pa.table([lists["part"], lists["block"], pa.array(n_words, pa.int64()), pa.array(map(packed, answers), pa.binary())],
-                    names=["part", "block", "n_words", "n"])
+    return pa.table([lists["part"], lists["block"], pa.array(n_known, pa.int64()), pa.array(map(packed, answers), pa.binary())],
+                    names=["part", "block", "n_known", "n"])
 
 
 def traverse(sizes: np.ndarray, prices: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -220,9 +223,9 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     blocks = stored(rows.mapInArrow(deal_blocks, f"{BLOCK}, ids array<{kind}>"), "text-blocks")
     n_blocks, n_tokens = blocks.agg(F.count("*"), F.coalesce(F.sum("n_training"), F.lit(0))).first()
     lists = blocks.drop("ids").mapInArrow(ask(max(1, n_blocks)), "part long, block long, codes binary, n binary")
-    answers = stored(lists.groupBy("part").applyInArrow(add_counts, "part long, block long, n_words long, n binary"),
+    answers = stored(lists.groupBy("part").applyInArrow(add_counts, "part long, block long, n_known long, n binary"),
                      "sequence-counts")
-    n_distinct = answers.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    n_distinct = answers.where(F.col("part") < n_blocks).agg(F.coalesce(F.sum("n_known"), F.lit(0))).first()[0]
     scores = blocks.groupBy("block").cogroup(answers.select("part", "block", "n").groupBy("block")).applyInArrow(
         scorer(n_tokens + n_distinct + 1),
         f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double")
