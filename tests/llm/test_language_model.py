@@ -46,8 +46,8 @@ def test_scores_match_the_definition(spark, monkeypatch, block_bytes):
         t = lm.tokens((text or "").encode())
         score = sum(math.log10(p(tuple(t[max(0, i - 2):i]), w)) for i, w in enumerate(t))
         base = sum(math.log10(p((), w)) for w in t)
-        want.append((doc_id or -1, len(t), sum(w in counts for w in t), n, base, score))
-    found = [(-1 if r.doc_id is None else r.doc_id or -1, r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in got]
+        want.append((str(doc_id), len(t), sum(w in counts for w in t), n, base, score))
+    found = [(str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in got]
     assert len(found) == len(want)
     for a, b in zip(sorted(found), sorted(want)):
         assert a[:4] == b[:4] and a[4:] == pytest.approx(b[4:], rel=1e-9)
