@@ -12,7 +12,9 @@ Two model tiers, both fitted for every series key in one plan:
   yearly harmonics and standardised drivers) is reduced per key to its Gram
   matrix ``X'X`` and ``X'y`` by a Spark aggregate; each small system is
   solved in ``applyInPandas`` with one group per key, holding only
-  ``p * (p + 1)`` numbers.
+  ``p * (p + 1)`` numbers. Drivers may be far more than a series has months.
+  They enter as scores, at most one per month, on which the ridge regression
+  predicts the same (:func:`driver_scores`).
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from berthline.functions import clip_lower, month_from_index, months_since_epoch
 
@@ -118,11 +121,75 @@ def backtest_seasonal_trend(folds: DataFrame, keys, y: str = "volume", month: st
 
 # ---------------------------------------------------------------- ridge tier
 
+def standardise_drivers(drivers: DataFrame, keys) -> DataFrame:
+    """``keys, driver, z``: each driver's ``values`` (one per month of the
+    series, in order) less their mean over the first ``train`` months, in
+    deviations there. 0 where a value is missing or the driver never moves."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def standardised(values: pd.Series, train: pd.Series) -> pd.Series:
+        def one(v, n):
+            v = np.asarray(v, dtype=float)
+            known = v[:n][~np.isnan(v[:n])]
+            if not len(known) or known.min() == known.max():
+                return np.zeros(len(v))
+            z = (v - known.mean()) / known.std()
+            return np.where(np.isnan(z), 0.0, z)
+        return pd.Series([one(v, n) for v, n in zip(values, train)])
+
+    return drivers.select(*keys, "driver", standardised("values", "train").alias("z"))
+
+
+def driver_scores(standard: DataFrame, keys, blocks: int = 16) -> DataFrame:
+    """A few scores per month in place of any number of drivers.
+
+    With ``Z`` the months by drivers matrix of one series and ``ZZ' = U S U'``,
+    the scores ``U sqrt(S)`` have the same products between months as ``Z``. So
+    a ridge regression on them predicts the same, and there are at most as many
+    as months. ``ZZ'`` is summed over blocks of drivers, so no task holds all.
+    Returns ``keys, position, drivers`` (the scores) and ``back``, by which
+    :func:`driver_coefficients` gets from scores to drivers."""
+    keys = list(keys)
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in standard.schema.fields if f.name in keys)
+
+    def products(pdf: pd.DataFrame) -> pd.DataFrame:
+        z = np.stack(pdf["z"].to_list())
+        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in keys}, "products": (z.T @ z).ravel()}])
+
+    def scores(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(pdf["products"].to_list(), axis=0)
+        n = math.isqrt(len(total))
+        size, axes = np.linalg.eigh(total.reshape(n, n))
+        kept = size > max(size.max(), 0.0) * 1e-12
+        s = axes[:, kept] * np.sqrt(size[kept])
+        return pd.DataFrame({**{k: [pdf[k].iloc[0]] * n for k in keys}, "position": np.arange(1, n + 1),
+                             "drivers": list(s), "back": list(s / size[kept])})
+
+    summed = standard.withColumn("block", F.pmod(F.hash("driver"), F.lit(blocks))).groupBy(*keys, "block").applyInPandas(
+        products, f"{key_schema}, products array<double>")
+    return summed.groupBy(*keys).applyInPandas(
+        scores, f"{key_schema}, position int, drivers array<double>, back array<double>")
+
+
+def _dot(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def driver_coefficients(standard: DataFrame, scores: DataFrame, coefs: DataFrame, keys, names) -> DataFrame:
+    """``keys, driver, coef``: the drivers' own standardised coefficients in a
+    model whose last design column is their scores."""
+    keys, own = list(keys), len(names) - 1
+    of_scores = F.slice("coef", F.lit(own + 1), F.size("coef") - own)
+    months = scores.join(coefs, keys).select(*keys, F.struct("position", _dot("back", of_scores).alias("w")).alias("m"))
+    months = months.groupBy(*keys).agg(F.array_sort(F.collect_list("m")).alias("m"))
+    return standard.join(months, keys).select(*keys, "driver", _dot("z", F.col("m.w")).alias("coef"))
+
+
 def design_columns(df: DataFrame, regressors, keys, train_flag: str | None = None,
                    harmonics: int = 2) -> tuple[DataFrame, list[str]]:
-    """Add the design matrix as columns ``x0..``: intercept, trend (years),
+    """Add the design matrix as columns ``x_..``: intercept, trend (years),
     ``harmonics`` yearly sine/cosine pairs and each regressor standardised
-    with its training mean and deviation per key."""
+    with its training mean and deviation per key. A regressor that is an array
+    holds scores, which enter as they are."""
     keys = list(keys)
     df = with_time_index(df)
     names = ["intercept", "trend"]
@@ -131,19 +198,25 @@ def design_columns(df: DataFrame, regressors, keys, train_flag: str | None = Non
         ang = F.lit(2 * math.pi * h) * F.col("m") / 12
         cols[f"x_sin{h}"], cols[f"x_cos{h}"] = F.sin(ang), F.cos(ang)
         names += [f"sin{h}", f"cos{h}"]
-    df = df.withColumns(cols)
-    if regressors:
+    single = [r for r in regressors if not isinstance(df.schema[r].dataType, T.ArrayType)]
+    df = df.withColumns(cols | {f"x_{r}": F.col(r) for r in regressors if r not in single})
+    if single:
         src = df.where(F.col(train_flag)) if train_flag else df
-        stats = src.groupBy(*keys).agg(*[F.avg(r).alias(f"_mu_{r}") for r in regressors],
-                                       *[F.stddev_pop(r).alias(f"_sd_{r}") for r in regressors])
+        stats = src.groupBy(*keys).agg(*[F.avg(r).alias(f"_mu_{r}") for r in single],
+                                       *[F.stddev_pop(r).alias(f"_sd_{r}") for r in single])
         df = df.join(stats, keys, "left")
         df = df.withColumns({
             f"x_{r}": F.coalesce(F.try_divide(F.col(r) - F.col(f"_mu_{r}"),
                                               F.when(F.col(f"_sd_{r}") > 0, F.col(f"_sd_{r}"))), F.lit(0.0))
-            for r in regressors})
-        df = df.drop(*[f"_mu_{r}" for r in regressors], *[f"_sd_{r}" for r in regressors])
-        names += list(regressors)
-    return df, names
+            for r in single})
+        df = df.drop(*[f"_mu_{r}" for r in single], *[f"_sd_{r}" for r in single])
+    return df, names + list(regressors)
+
+
+def _design_row(design: DataFrame, names):
+    """The design columns ``names`` as one array."""
+    return F.concat(*[F.col(f"x_{n}") if isinstance(design.schema[f"x_{n}"].dataType, T.ArrayType)
+                      else F.array(f"x_{n}") for n in names])
 
 
 def gram_matrix(design: DataFrame, keys, names, y: str = "y") -> DataFrame:
@@ -151,11 +224,10 @@ def gram_matrix(design: DataFrame, keys, names, y: str = "y") -> DataFrame:
     Spark. Each input row fans out to ``p * (p + 1)`` partial products that
     the map-side combine folds immediately."""
     keys = list(keys)
-    row = F.array(*[F.col(f"x_{n}") for n in names])
-    left = design.select(*keys, row.alias("x"), F.col(y).alias("y")).select(
-        *keys, F.posexplode("x").alias("i", "xi"), F.concat("x", F.array("y")).alias("xy"))
-    pairs = left.select(*keys, "i", "xi", F.posexplode("xy").alias("j", "xj"))
-    return (pairs.withColumn("j", F.when(F.col("j") < len(names), F.col("j")).otherwise(-1))
+    left = design.select(*keys, _design_row(design, names).alias("x"), F.col(y).alias("y")).select(
+        *keys, F.posexplode("x").alias("i", "xi"), F.concat(F.array("y"), "x").alias("yx"))
+    pairs = left.select(*keys, "i", "xi", F.posexplode("yx").alias("j", "xj"))
+    return (pairs.withColumn("j", F.col("j") - 1)
             .groupBy(*keys, "i", "j").agg(F.sum(F.col("xi") * F.col("xj")).alias("v")))
 
 
@@ -163,18 +235,15 @@ def solve_ridge(gram: DataFrame, keys, names, ridge: float = 1.0) -> DataFrame:
     """Solve ``(X'X + ridge * I') beta = X'y`` per key (the intercept is not
     penalised). One small group per key, solved with NumPy."""
     keys = list(keys)
-    p = len(names)
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in gram.schema.fields
                            if f.name in keys)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = np.zeros((p, p))
-        b = np.zeros(p)
-        for i, j, v in zip(pdf["i"].to_numpy(), pdf["j"].to_numpy(), pdf["v"].to_numpy()):
-            if j < 0:
-                b[i] = v
-            else:
-                a[i, j] = v
+        i, j, v = (pdf[c].to_numpy() for c in ("i", "j", "v"))
+        p = int(i.max()) + 1
+        a, b = np.zeros((p, p)), np.zeros(p)
+        a[i[j >= 0], j[j >= 0]] = v[j >= 0]
+        b[i[j < 0]] = v[j < 0]
         penalty = np.eye(p) * ridge
         penalty[0, 0] = 0.0
         beta = np.linalg.lstsq(a + penalty, b, rcond=None)[0]
@@ -187,23 +256,18 @@ def solve_ridge(gram: DataFrame, keys, names, ridge: float = 1.0) -> DataFrame:
 
 def predict_linear(design: DataFrame, coefs: DataFrame, keys, names) -> DataFrame:
     """``yhat = x . coef`` as a native array expression."""
-    x = F.array(*[F.col(f"x_{n}") for n in names])
-    d = design.join(coefs, list(keys)).withColumn("_x", x)
-    dot = F.aggregate(F.zip_with("_x", "coef", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return d.withColumn("yhat", dot).drop("_x")
+    d = design.withColumn("_x", _design_row(design, names)).join(coefs, list(keys))
+    return d.withColumn("yhat", _dot("_x", "coef")).drop("_x")
 
 
-def top_drivers(coefs: DataFrame, keys, names, regressors, k: int = 5) -> DataFrame:
-    """The ``k`` of the ``regressors`` with the largest absolute standardised
-    coefficient per key, with their share of the regressors' absolute total.
-    Intercept, trend and seasonal terms are no drivers."""
+def top_drivers(coefs: DataFrame, keys, k: int = 5) -> DataFrame:
+    """The ``k`` drivers with the largest absolute standardised coefficient per
+    key, with their share of the drivers' absolute total. ``coefs`` holds
+    ``keys, driver, coef``."""
     keys = list(keys)
-    named = coefs.select(*keys, F.posexplode("coef").alias("pos", "coef"))
-    lookup = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("pos") + 1)
-    named = named.withColumn("driver", lookup).where(F.col("driver").isin(*regressors))
     total = Window.partitionBy(*keys)
     rank = Window.partitionBy(*keys).orderBy(F.abs("coef").desc(), F.col("driver"))
-    return (named.withColumn("weight", F.try_divide(F.abs("coef"), F.sum(F.abs("coef")).over(total)))
+    return (coefs.withColumn("weight", F.try_divide(F.abs("coef"), F.sum(F.abs("coef")).over(total)))
             .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k))
 
 

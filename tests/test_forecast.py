@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from berthline.operators.forecast import (
     design_columns, gram_matrix, predict_linear, seasonal_trend_forecast, solve_ridge,
 )
-from berthline.plans.forecasting import dashboard_forecast
+from berthline.plans.forecasting import align_drivers, dashboard_forecast, panel_table, project_with_drivers
 
 
 def month(i):
@@ -65,3 +65,24 @@ def test_dashboard_shows_the_best_models_own_forecast_and_market_drivers_only(sp
         r = ahead[month(i)]
         assert (r.best_model, r.top_drivers) == ("seasonal_trend", None)
         assert abs(r.forecast - (500 + season[i % 12])) < 1e-6
+
+
+def test_many_drivers_forecast_like_a_ridge_regression_on_each(spark):
+    rng = np.random.default_rng(3)
+    n, many = 30, 150
+    z, y = rng.normal(size=(n, many)), rng.normal(size=n) + 50
+    panel = spark.createDataFrame([("P", month(i), float(y[i])) for i in range(n)], "product string, month date, volume double")
+    drivers = spark.createDataFrame([("P", f"d{j:03d}", [float(v) for v in z[:, j]]) for j in range(many)],
+                                    "product string, driver string, values array<double>")
+    out, coefs = project_with_drivers(panel, ["product"], drivers, 2)
+    got = {r.month: r.yhat for r in out.collect()}
+
+    def row(i, values):
+        t, m = (2018 - 1970) * 12 + i, i % 12 + 1
+        return [1, (t - 600) / 12, *[f(2 * np.pi * h * m / 12) for h in (1, 2) for f in (np.sin, np.cos)], *values]
+
+    z = (z - z.mean(axis=0)) / z.std(axis=0)
+    x = np.array([row(i, z[i]) for i in range(n)])
+    beta = np.linalg.solve(x.T @ x + np.diag([0.0] + [1.0] * (x.shape[1] - 1)), x.T @ y)
+    assert all(abs(got[month(i)] - np.dot(row(i, z[-1]), beta)) < 1e-6 for i in (n, n + 1))
+    assert np.allclose([r.coef for r in coefs.orderBy("driver").collect()], beta[6:], atol=1e-8)
