@@ -86,3 +86,14 @@ def test_many_drivers_forecast_like_a_ridge_regression_on_each(spark):
     beta = np.linalg.solve(x.T @ x + np.diag([0.0] + [1.0] * (x.shape[1] - 1)), x.T @ y)
     assert all(abs(got[month(i)] - np.dot(row(i, z[-1]), beta)) < 1e-6 for i in (n, n + 1))
     assert np.allclose([r.coef for r in coefs.orderBy("driver").collect()], beta[6:], atol=1e-8)
+
+
+def test_drivers_are_carried_forward_within_each_products_own_months(spark):
+    volumes = spark.createDataFrame([("A", month(i), 1.0) for i in range(4)] + [("B", month(i), 2.0) for i in (2, 3)],
+                                    "product string, month date, volume double")
+    drivers = spark.createDataFrame([("x", month(1), 5.0), ("x", month(2), None), ("y", month(3), 7.0), ("z", month(9), 1.0)],
+                                    "driver string, month date, value double")
+    aligned = align_drivers(volumes, drivers)
+    assert {(r.product, r.driver): list(r["values"]) for r in aligned.collect()} == {
+        ("A", "x"): [None, 5.0, 5.0, 5.0], ("A", "y"): [None, None, None, 7.0], ("A", "z"): [None] * 4,
+        ("B", "x"): [None, None], ("B", "y"): [None, 7.0], ("B", "z"): [None, None]}
