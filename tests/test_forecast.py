@@ -97,3 +97,11 @@ def test_drivers_are_carried_forward_within_each_products_own_months(spark):
     assert {(r.product, r.driver): list(r["values"]) for r in aligned.collect()} == {
         ("A", "x"): [None, 5.0, 5.0, 5.0], ("A", "y"): [None, None, None, 7.0], ("A", "z"): [None] * 4,
         ("B", "x"): [None, None], ("B", "y"): [None, 7.0], ("B", "z"): [None, None]}
+
+
+def test_panel_table_has_a_column_for_each_driver(spark):
+    volumes = spark.createDataFrame([("B", month(i), 2.0) for i in (2, 3)], "product string, month date, volume double")
+    aligned = spark.createDataFrame([("B", "y", [None, 7.0]), ("B", "x", [1.0, None])], "product string, driver string, values array<double>")
+    table = panel_table(volumes, aligned)
+    assert table.columns == ["product", "month", "volume", "x", "y"]
+    assert [tuple(r) for r in table.orderBy("month").collect()] == [("B", month(2), 2.0, 1.0, None), ("B", month(3), 2.0, None, 7.0)]
