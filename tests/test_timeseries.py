@@ -79,3 +79,8 @@ def test_error_metrics(spark):
     df = spark.createDataFrame([("a", 100.0, 110.0), ("a", 200.0, 180.0)], "k string, y double, yhat double")
     m = error_metrics(df, ["k"]).first()
     assert abs(m.mape - 0.1) < 1e-12 and abs(m.rmse - 15.811388300841896) < 1e-9 and abs(m.wape - 30 / 300) < 1e-12
+
+
+def test_resample_sum_reads_its_rows_once(spark):
+    df = T.resample_sum(series_1_to_14(spark), ["k"], "month", "volume")
+    assert df._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
