@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from berthline.operators import timeseries as T
 from berthline.operators.forecast import error_metrics
 from berthline.plans.series import feature_matrix, seasonal_profile_of
+from berthline.sources.feeds import scan_quote_series
 
 
 def month(i):
@@ -84,3 +85,12 @@ def test_error_metrics(spark):
 def test_resample_sum_reads_its_rows_once(spark):
     df = T.resample_sum(series_1_to_14(spark), ["k"], "month", "volume")
     assert df._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+
+
+def test_quotes_are_dealt_out_before_they_are_grouped(spark):
+    quotes = spark.createDataFrame([("S", 2.0, "2024-01-01 18:00:00-03:00"), ("S", 1.0, "2024-01-01 09:00:00-03:00")],
+                                   "series string, close double, quoted_at string")
+    daily = scan_quote_series(quotes)
+    tree = daily._jdf.queryExecution().executedPlan().toString()
+    assert tree.count("Exchange") == 1 and "Aggregate" not in tree.split("Exchange")[1]
+    assert [tuple(r) for r in daily.collect()] == [("S", dt.date(2024, 1, 1), 1.0)]
